@@ -58,7 +58,8 @@ def merge_moments(moments: DataFrame, by: Sequence[str] = (), hist: bool = True)
     aggs = [
         n.alias("n"),
         (F.sum("total") / F.sum("n")).alias("mean"),
-        F.sqrt(F.greatest(F.sum(spread) / F.sum("n"), F.lit(0.0))).alias("stddev"),
+        # greatest() skips NULL, so guard the empty case explicitly.
+        F.when(F.sum("n") > 0, F.sqrt(F.greatest(F.sum(spread) / F.sum("n"), F.lit(0.0)))).alias("stddev"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
     ]
