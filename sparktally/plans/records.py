@@ -128,15 +128,16 @@ def ingest_store(spark: SparkSession, source: str) -> str:
 def ingest_record_lines(lines: DataFrame, root: str, part: str) -> bool:
     """Adds the lines of files not yet loaded to the store at ``root`` as one committed part.
 
-    Lines are deduplicated on (file_name, line_no) before parsing, so a file delivered
-    twice is loaded once; typed rows and quarantined lines go into the same part, which
-    commits atomically. Returns False when the part was already committed.
+    Lines are deduplicated on (file_name, line_no) and lines already in the store (typed
+    or quarantined) are skipped, so a file delivered twice, or split over several runs,
+    is loaded once. Typed rows and quarantined lines go into the same part, which commits
+    atomically. Returns False when the part was already committed.
     """
     spark = lines.sparkSession
-    loaded = tables.read_parts(spark, root, INGEST_SCHEMA).select("file_name").distinct()
-    fresh = lines.join(loaded, "file_name", "left_anti")
-    one_copy = fresh.groupBy("file_name", "line_no").agg(F.max("line").alias("line"))
-    parsed = rec.parse_record_lines(one_copy).withColumn(
+    loaded = tables.read_parts(spark, root, INGEST_SCHEMA).select("file_name", "line_no")
+    one_copy = lines.groupBy("file_name", "line_no").agg(F.max("line").alias("line"))
+    fresh = one_copy.join(loaded, ["file_name", "line_no"], "left_anti")
+    parsed = rec.parse_record_lines(fresh).withColumn(
         "status", F.when(F.col("reason").isNull(), "ok").otherwise("malformed"))
     return tables.append_part(parsed.select(*[c.split()[0] for c in INGEST_SCHEMA.split(", ")]), root, part,
                               partition_by=["status"])

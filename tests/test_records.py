@@ -108,7 +108,7 @@ def test_ingest_restart_after_partial_write(spark, tmp_path):
     lines = _lines(spark, ["1 2 0.5", "bad", "3 4 0.25"])
     root = str(tmp_path / "store")
     # A failed attempt leaves a part folder without its commit marker.
-    os.makedirs(os.path.join(root, "part-00000000"))
+    os.makedirs(os.path.join(root, "part=00000000"))
     assert M.ingest_record_lines(lines, root, "00000000")
     assert not M.ingest_record_lines(lines, root, "00000000")
     assert M.ingest_record_lines(lines, root, "00000001")
