@@ -93,12 +93,21 @@ def graph_rdf_xml_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.read_rdf_xml(spark, folder)
 
 
+def pages_rdf_export(pages: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Listing pages (page_id, html) to events, their distinct triples written as RDF/XML.
+
+    Returns the extracted events and the triples parsed back from the documents under
+    ``folder``.
+    """
+    events = X.calendar_events(pages.select("page_id", "html"))
+    T.rdf_xml_documents(T.merge_triples(T.event_triples(events, keep=[])), folder)
+    return events, T.read_rdf_xml(pages.sparkSession, folder)
+
+
 def calendar_rdf_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages to events to triples, written as RDF/XML documents; returns the distinct triples."""
-    triples = T.merge_triples(T.event_triples(calendar_events(spark, base_dir), keep=[]))
     folder = f"{work_dir(spark, 'calendar_rdf_export')}/rdf"
-    T.rdf_xml_documents(triples, folder)
-    return T.read_rdf_xml(spark, folder)
+    return pages_rdf_export(_pages(spark, base_dir), folder)[1]
 
 
 def latest_events(events: DataFrame) -> DataFrame:

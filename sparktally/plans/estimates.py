@@ -113,33 +113,30 @@ def pi_until_tolerance(spark: SparkSession, base_dir: str, accuracy: int = ACCUR
                         "estimate", "error")
 
 
-def lineitem_trials(lineitem: DataFrame) -> DataFrame:
-    """Line items as trial points: x = quantity / 50, y = price / 105000, batch = orderkey div 250."""
-    rows = lineitem.where(F.col("l_quantity").isNotNull() & F.col("l_extendedprice").isNotNull()
-                          & F.col("l_orderkey").isNotNull())
-    return rows.select(F.floor(F.col("l_orderkey") / 250).cast("bigint").alias("batch"),
-                       (F.col("l_quantity") / 50.0).alias("x"), (F.col("l_extendedprice") / 105000.0).alias("y"))
-
-
-def lineitem_running_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per order-key batch: trials, hits, running totals and running estimate."""
-    points = lineitem_trials(read_table(spark, base_dir, "lineitem"))
-    per_batch = hit_rate(points, hit("x", "y"), None, PI_SCALE, by=["batch"]).drop("estimate")
-    return running_estimate(per_batch, ["batch"], PI_SCALE).select(
-        "batch", "trials", "hits", "cum_trials", "cum_hits", "estimate")
-
-
-def lineitem_first_within_tolerance(spark: SparkSession, base_dir: str, accuracy: int = ACCURACY) -> DataFrame:
-    """First batch whose running estimate is within 1/accuracy of the whole table's estimate."""
-    running = lineitem_running_estimate(spark, base_dir)
-    # The whole-table estimate is the running estimate of the last batch: one scalar,
-    # read from the per-batch table (one row per batch), becomes a literal.
-    target = running.agg(F.max_by("estimate", "batch")).first()[0]
+def points_running_estimate(points: DataFrame, batch: str = "batch", x: str = "x", y: str = "y") -> DataFrame:
+    """Trial points (every row a trial) to per-batch trials, hits, running totals and estimate.
+
+    One row per batch in ``batch`` order: batch, trials, hits, cum_trials, cum_hits and
+    estimate = 4 * cum_hits / cum_trials.
+    """
+    per_batch = hit_rate(points, hit(x, y), None, PI_SCALE, by=[batch]).drop("estimate")
+    return running_estimate(per_batch, [batch], PI_SCALE).select(
+        batch, "trials", "hits", "cum_trials", "cum_hits", "estimate")
+
+
+def first_within_final_estimate(running: DataFrame, batch: str = "batch", accuracy: int = ACCURACY) -> DataFrame:
+    """First batch whose running estimate is within 1/accuracy of the estimate over all batches.
+
+    ``running`` is the output of :func:`points_running_estimate`; the overall estimate is
+    the running estimate of its last batch.
+    """
+    # One scalar, read from the per-batch table (one row per batch), becomes a literal.
+    target = running.agg(F.max_by("estimate", batch)).first()[0]
     if target is None:
         return running.where(F.lit(False)).select(
-            "batch", "cum_trials", "cum_hits", "estimate", F.lit(None).cast("double").alias("error"))
-    return first_within_tolerance(running, ["batch"], F.lit(target), 1.0 / accuracy).select(
-        "batch", "cum_trials", "cum_hits", "estimate", "error")
+            batch, "cum_trials", "cum_hits", "estimate", F.lit(None).cast("double").alias("error"))
+    return first_within_tolerance(running, [batch], F.lit(target), 1.0 / accuracy).select(
+        batch, "cum_trials", "cum_hits", "estimate", "error")
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating
@@ -213,23 +210,3 @@ c AS (SELECT report_id, reported_at, sum(batch_size) OVER w::BIGINT AS trials, s
 SELECT report_id, trials, hits, 4.0 * hits / trials AS estimate, pi() - 4.0 * hits / trials AS error FROM c
 WHERE abs(pi() - 4.0 * hits / trials) <= 1.0 / 1000 ORDER BY reported_at, report_id LIMIT 1
 """
-
-_LINEITEM = """
-p AS (SELECT CAST(floor(l_orderkey / 250) AS BIGINT) AS batch, l_quantity / 50.0 AS x, l_extendedprice / 105000.0 AS y
-      FROM lineitem WHERE l_quantity IS NOT NULL AND l_extendedprice IS NOT NULL AND l_orderkey IS NOT NULL),
-b AS (SELECT batch, count(*)::BIGINT AS trials, count_if(x * x + y * y <= 1)::BIGINT AS hits FROM p GROUP BY 1),
-r AS (SELECT *, sum(trials) OVER (ORDER BY batch)::BIGINT AS cum_trials,
-             sum(hits) OVER (ORDER BY batch)::BIGINT AS cum_hits FROM b)
-"""
-
-LINEITEM_RUNNING_ESTIMATE_SQL = f"""
-WITH {_LINEITEM} SELECT *, 4.0 * cum_hits / cum_trials AS estimate FROM r
-"""
-
-LINEITEM_FIRST_WITHIN_TOLERANCE_SQL = f"""
-WITH {_LINEITEM},
-t AS (SELECT 4.0 * sum(hits) / sum(trials) AS target FROM b)
-SELECT batch, cum_trials, cum_hits, 4.0 * cum_hits / cum_trials AS estimate,
-       t.target - 4.0 * cum_hits / cum_trials AS error FROM r, t
-WHERE abs(t.target - 4.0 * cum_hits / cum_trials) <= 1.0 / 1000 ORDER BY batch LIMIT 1
-"""

@@ -18,7 +18,7 @@ from sparktally.plans import estimates as E
 CASES = ["trials_within_radius", "trials_hit_rate", "trials_hit_rate_by_batch", "trials_hit_rate_by_worker",
          "trials_running_estimate", "trials_first_within_tolerance", "trials_duplicate_deliveries",
          "reports_duplicate_deliveries", "reports_hit_rate_by_worker", "reports_running_estimate",
-         "pi_until_tolerance", "lineitem_running_estimate", "lineitem_first_within_tolerance"]
+         "pi_until_tolerance"]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -55,3 +55,23 @@ def test_running_sums_match_sequential(spark, partitions):
     for k, v in sorted(rows):
         total += v
         assert got[k] == total
+
+
+def test_points_running_estimate_matches_brute_force(spark):
+    rng = random.Random(7)
+    rows = [(rng.randrange(0, 6), rng.random(), rng.random()) for _ in range(400)]
+    # Points on the circle, at the origin and repeated rows count like any other trial.
+    rows += [(2, 1.0, 0.0), (2, 0.6, 0.8), (5, 0.0, 0.0), (5, 0.0, 0.0), (0, 0.9, 0.9)]
+    points = spark.createDataFrame(rows, "batch long, x double, y double")
+    got = E.points_running_estimate(points).orderBy("batch").collect()
+    cum_t = cum_h = 0
+    for r, b in zip(got, sorted({b for b, _, _ in rows})):
+        mine = [(x, y) for bb, x, y in rows if bb == b]
+        hits = sum(1 for x, y in mine if x * x + y * y <= 1)
+        cum_t, cum_h = cum_t + len(mine), cum_h + hits
+        assert (r.batch, r.trials, r.hits, r.cum_trials, r.cum_hits) == (b, len(mine), hits, cum_t, cum_h)
+        assert r.estimate == 4.0 * cum_h / cum_t
+    first = E.first_within_final_estimate(E.points_running_estimate(points), accuracy=10).collect()
+    target = 4.0 * cum_h / cum_t
+    expect = next(r for r in got if abs(target - r.estimate) <= 0.1)
+    assert [(r.batch, r.cum_trials) for r in first] == [(expect.batch, expect.cum_trials)]
