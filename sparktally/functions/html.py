@@ -186,3 +186,24 @@ def texts(nodes) -> str | None:
     if not nodes:
         return None
     return _WS.sub(" ", " ".join(text(n) for n in nodes)).strip()
+
+
+def parse_selector(selector: str) -> list[tuple[str | None, tuple]]:
+    """Descendant steps of a selector such as ``.feed-list li div.item``: (tag or None, classes)."""
+    steps = []
+    for step in selector.split():
+        tag, *classes = step.split(".")
+        steps.append((tag or None, tuple(c for c in classes if c)))
+    if not steps:
+        raise ValueError("empty selector")
+    return steps
+
+
+def select(nodes, steps) -> list:
+    """Elements under ``nodes`` matching descendant ``steps``, each once, in document order."""
+    current = list(nodes)
+    for tag, classes in steps:
+        current = find(current, tag, classes)
+        if not current:
+            break
+    return current

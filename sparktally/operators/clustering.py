@@ -209,6 +209,34 @@ def kmeans(points: DataFrame, centroids: DataFrame, iterations: int, set_col: st
     return result
 
 
+def nearest_centroid(points: DataFrame, centroids: DataFrame, set_col: str = "point_set") -> DataFrame:
+    """Each point with its nearest centroid of the same set and the Euclidean distance."""
+    return assign(points, centroids, set_col).withColumn("dist", F.sqrt("dist2"))
+
+
+def sample_centroids(points: DataFrame, k_per_set: DataFrame, seed: int = 42, id_col: str = "point_id",
+                     set_col: str = "point_set") -> DataFrame:
+    """Initial centroids: k distinct points per set (``sample_points``), numbered in draw order."""
+    drawn = sample_points(points, k_per_set, seed, id_col, set_col)
+    return drawn.select(set_col, "cluster", id_col, F.col("features").alias("centroid"))
+
+
+def variation_trace(history: DataFrame, set_col: str = "point_set") -> DataFrame:
+    """Adds delta_variation = total_variation minus the previous iteration's (0 before the first).
+
+    ``history`` has one row per set and iteration, so each window holds one set's iterations.
+    """
+    w = Window.partitionBy(set_col).orderBy("iteration")
+    return history.withColumn("delta_variation",
+                              F.col("total_variation") - F.lag("total_variation", 1, 0.0).over(w))
+
+
+def history_frame(spark, result: KMeansResult, set_col: str = "point_set") -> DataFrame:
+    """The per-set, per-iteration total variations of a run as a small table."""
+    rows = [(s, h["iteration"], float(t)) for h in result.history for s, t in sorted(h["totals"].items())]
+    return spark.createDataFrame(rows, f"{set_col} string, iteration int, total_variation double")
+
+
 def trace_rows(result: KMeansResult) -> list[tuple]:
     """(point_set, iteration, total_variation, delta_variation); the first delta is the first total."""
     rows = []

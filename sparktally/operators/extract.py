@@ -112,6 +112,44 @@ def calendar_events(pages: DataFrame) -> DataFrame:
                         .alias("starts_at"))
 
 
+def _field_value(matches: list, how: str) -> str | None:
+    """One field from its matched elements: 'text' (all texts joined), 'text:N' (the Nth,
+    from 0), 'attr:NAME' (attribute of the first) or 'attr:NAME:N'."""
+    kind, _, rest = how.partition(":")
+    if kind == "text":
+        if not rest:
+            return H.texts(matches)
+        n = int(rest)
+        return H.text(matches[n]) if len(matches) > n else None
+    if kind == "attr":
+        name, _, nth = rest.partition(":")
+        n = int(nth or 0)
+        return matches[n].attrs.get(name) if len(matches) > n else None
+    raise ValueError(f"unknown field kind {how!r}")
+
+
+def extract_records(pages: DataFrame, item: str, fields: dict[str, tuple[str, str]], id_col: str = "page_id",
+                    html_col: str = "html") -> DataFrame:
+    """One row per element matching the ``item`` selector, numbered from 1 per page.
+
+    ``fields`` maps an output name to (selector relative to the item, how); see
+    ``_field_value`` for ``how``. Selectors are tag, class and descendant steps, such as
+    ``div.middle-col.desc a.title``. Output: page_id, item_no and one string per field.
+    """
+    item_steps = H.parse_selector(item)
+    parsed = [(name, H.parse_selector(sel), how) for name, (sel, how) in fields.items()]
+    for _, _, how in parsed:
+        _field_value([], how)
+
+    def per_page(page_id, doc):
+        root = H.parse(doc)
+        return [(page_id, i + 1, *[_field_value(H.select([node], steps), how) for _, steps, how in parsed])
+                for i, node in enumerate(H.select([root], item_steps))]
+
+    schema = ", ".join(["page_id bigint", "item_no int"] + [f"{name} string" for name in fields])
+    return _map_pages(pages, id_col, html_col, per_page, schema)
+
+
 def _anchors(select: Callable) -> Callable:
     def per_page(page_id, doc):
         root = H.parse(doc)

@@ -95,3 +95,19 @@ def dense_histogram(df: DataFrame, value: str, bins: int = 10, lo: float = 0.0,
     """One row: ``counts``, exactly ``bins`` counts in bin order with zeros for empty bins."""
     merged = merge_moments(bin_moments(df, value, bins, lo, hi))
     return merged.select(dense_counts("hist", bins).alias("counts"))
+
+
+def ordered_histogram(moments: DataFrame, labels: bool = True, dense_bins: int | None = None,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """The non-empty bins of per-bin rows (``bin, n``) collected in bin order, per group.
+
+    ``hist`` holds (bin, n) pairs; with ``labels=False`` bare counts; with ``dense_bins``
+    exactly that many counts, zero for empty bins. At most one row per bin is collected.
+    """
+    grouped = moments.groupBy(*by) if by else moments
+    pairs = grouped.agg(sorted_pairs("bin").alias("hist"))
+    if dense_bins is not None:
+        return pairs.select(*by, dense_counts("hist", dense_bins).alias("hist"))
+    if not labels:
+        return pairs.select(*by, bare_counts("hist").alias("hist"))
+    return pairs

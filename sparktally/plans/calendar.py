@@ -89,7 +89,7 @@ def dedupe_graph_triples(spark: SparkSession, base_dir: str) -> DataFrame:
 def graph_rdf_xml_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the store as RDF/XML documents and returns the triples parsed back from them."""
     folder = f"{work_dir(spark, 'graph_rdf_xml_export')}/rdf"
-    T.rdf_xml_documents(read_table(spark, base_dir, "graph_triples"), folder)
+    T.write_rdf_xml(read_table(spark, base_dir, "graph_triples"), folder)
     return T.read_rdf_xml(spark, folder)
 
 
@@ -100,7 +100,7 @@ def pages_rdf_export(pages: DataFrame, folder: str) -> tuple[DataFrame, DataFram
     ``folder``.
     """
     events = X.calendar_events(pages.select("page_id", "html"))
-    T.rdf_xml_documents(T.merge_triples(T.event_triples(events, keep=[])), folder)
+    T.write_rdf_xml(T.merge_triples(T.event_triples(events, keep=[])), folder)
     return events, T.read_rdf_xml(pages.sparkSession, folder)
 
 

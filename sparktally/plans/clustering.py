@@ -73,8 +73,8 @@ def kmeans_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
 def kmeans_variation_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total variation and its change per point set and iteration."""
     _, result = _run(spark, base_dir)
-    return spark.createDataFrame(km.trace_rows(result),
-                                 "point_set string, iteration int, total_variation double, delta_variation double")
+    return km.variation_trace(km.history_frame(spark, result)).select(
+        "point_set", "iteration", "total_variation", "delta_variation")
 
 
 def kmeans_final_centroids(spark: SparkSession, base_dir: str) -> DataFrame:

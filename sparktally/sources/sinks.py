@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.sources.records import parse_record_lines
+from sparktally.sources.records import format_record_lines, parse_record_lines
 
 REPORT_LABELS = ["n", "mean", "stddev", "min", "max", "hist"]
 STAGED_SCHEMA = ("file_name STRING, line_no BIGINT, line STRING, record_key BIGINT, group_id BIGINT, "
@@ -23,6 +23,11 @@ def write_lines(df: DataFrame, column: str, path: str) -> str:
     return path
 
 
+def write_records(df: DataFrame, path: str, id_col: str = "reading_id") -> str:
+    """Writes complete records as headerless ``key TAB group TAB value`` lines, six decimals."""
+    return write_lines(format_record_lines(df, id_col), "line", path)
+
+
 def report_rows(summary: DataFrame) -> DataFrame:
     """Six ``label, value`` rows from one summary row (n, mean, stddev, min_value, max_value, hist).
 

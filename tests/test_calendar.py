@@ -104,7 +104,7 @@ def test_rdf_xml_round_trip(spark):
             ("s2", T.EVENT_NS + "type", "", None)] * 2
     triples = spark.createDataFrame(rows, T.TRIPLE_SCHEMA)
     folder = work_dir(spark, "rdf-test")
-    shards = T.rdf_xml_documents(triples, folder, per_document=1)
+    shards = T.write_rdf_xml(triples, folder, per_document=1)
     assert shards == 3
     files = [os.path.join(dp, f) for dp, _, fs in os.walk(folder) for f in fs if f.startswith("part-")]
     assert len(files) == 3
