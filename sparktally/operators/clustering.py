@@ -1,12 +1,12 @@
 """k-means (Lloyd's algorithm) on tables of points, one run per point set.
 
 Points are ``point_id, point_set, features ARRAY<DOUBLE>``; centroids are
-``point_set, cluster, centroid``. The centroids of a set (k rows) are gathered into one
-array and broadcast, so every point finds its nearest centroid inside its own task: the
-points are never shuffled. Each iteration is one partial aggregation per (set, cluster)
-of count, squared distances and per-dimension sums; only those k rows per set reach the
-driver, which computes the next centroids. The points are persisted across iterations and
-every iteration plans afresh from them, so the plan does not grow.
+``point_set, cluster, centroid``. The centroids of a set are gathered into one array and
+broadcast, so every point finds its nearest centroid inside its own task: the points are
+never shuffled. Each iteration is one partial aggregation
+per (set, cluster) of count, squared distances and per-dimension sums; only those k rows
+per set reach the driver, which computes the next centroids. The points are persisted
+across iterations and every iteration plans afresh from them, so the plan does not grow.
 """
 
 from __future__ import annotations
@@ -78,7 +78,12 @@ def assign(points: DataFrame, centroids: DataFrame, set_col: str = "point_set")
     A broadcast join to one row of centroids per set and an ``array_min`` over
     (squared distance, cluster) structs: no shuffle of the points.
     """
-    joined = points.join(_centroid_arrays(centroids, set_col), set_col)
+    return assign_to_arrays(points, _centroid_arrays(centroids, set_col), set_col)
+
+
+def assign_to_arrays(points: DataFrame, arrays: DataFrame, set_col: str = "point_set") -> DataFrame:
+    """``assign`` given one row per set of (cluster, centroid) structs (``_cs``), broadcast."""
+    joined = points.join(F.broadcast(arrays), set_col)
     cand = F.transform("_cs", lambda c: F.struct(squared_distance(F.col("features"), c["centroid"]).alias("d2"),
                                                  c["cluster"].alias("cluster")))
     best = F.array_min(cand)
@@ -86,6 +91,15 @@ def assign(points: DataFrame, centroids: DataFrame, set_col: str = "point_set")
         *points.columns, F.col("_best.cluster").alias("cluster"), F.col("_best.d2").alias("dist2"))
 
 
+def centroid_frame(spark, centroids: list[tuple], set_col: str = "point_set") -> DataFrame:
+    """One row per set: its centroids as an array of (cluster, centroid), by cluster."""
+    by_set: dict = {}
+    for s, c, cen in centroids:
+        by_set.setdefault(s, []).append((int(c), [float(x) for x in cen]))
+    rows = [(s, sorted(cs)) for s, cs in by_set.items()]
+    return spark.createDataFrame(rows, f"{set_col} string, _cs array<struct<cluster:int,centroid:array<double>>>")
+
+
 def cluster_sums(assigned: DataFrame, max_dim: int, set_col: str = "point_set") -> DataFrame:
     """Per (set, cluster): size, variation (sum of dist2) and per-dimension feature sums.
 
@@ -184,11 +198,11 @@ def kmeans(points: DataFrame, centroids: DataFrame, iterations: int, set_col: st
     max_dim = max((len(c[2]) for c in current), default=0)
     data = points.select(set_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
     result = KMeansResult()
-    schema = f"{set_col} string, cluster int, centroid array<double>"
     try:
         for j in range(iterations):
-            cdf = spark.createDataFrame(current, schema)
-            rows = cluster_sums(assign(data, cdf, set_col), max_dim, set_col).collect()
+            # The k centroid rows are held by the driver; they go out as one small local table.
+            assigned = assign_to_arrays(data, centroid_frame(spark, current, set_col), set_col)
+            rows = cluster_sums(assigned, max_dim, set_col).collect()
             stats = {(r[set_col], r["cluster"]): r for r in rows}
             nxt = []
             totals: dict = {}

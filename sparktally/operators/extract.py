@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.functions import html as H
+from sparktally.session import spread
 
 ITEM_SCHEMA = ("page_id bigint, item_no int, link string, title string, description string, event_type string, "
                "day string, month string, year string, time_text string")
@@ -35,7 +36,8 @@ def _map_pages(pages: DataFrame, id_col: str, html_col: str, per_page: Callable,
                         cols[n].append(v)
             yield pa.RecordBatch.from_pydict(cols, schema=_arrow_schema(schema))
 
-    return pages.select(F.col(id_col).cast("bigint"), F.col(html_col)).mapInArrow(run, schema)
+    # Parsing is the costly step, so pages are spread over all cores when stored in few files.
+    return spread(pages.select(F.col(id_col).cast("bigint"), F.col(html_col)), id_col).mapInArrow(run, schema)
 
 
 def _arrow_schema(schema: str) -> pa.Schema:

@@ -100,6 +100,40 @@ def readings_duplicate_key_groups(spark: SparkSession, base_dir: str) -> DataFra
     return duplicate_keys(r, ["record_key", "group_id"])
 
 
+def readings_reloaded_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source files loaded more than once: rows, distinct lines, extra rows and load times.
+
+    A file loaded again repeats its lines under new reading ids. Rows are counted per
+    (file, line) first, so a file's lines spread over tasks before the per-file roll-up.
+    """
+    r = _readings(spark, base_dir).select("source_file", "line_no", "loaded_at")
+    per_line = r.groupBy("source_file", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    per_file = per_line.groupBy("source_file").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("lines"),
+        F.min("first").alias("first_loaded_at"), F.max("last").alias("last_loaded_at"))
+    return per_file.where(F.col("rows") > F.col("lines")).select(
+        "source_file", "rows", "lines", (F.col("rows") - F.col("lines")).alias("extra_rows"),
+        "first_loaded_at", "last_loaded_at")
+
+
+def first_loads(readings: DataFrame) -> DataFrame:
+    """One reading per (source_file, line_no): the earliest loaded (then lowest reading_id)."""
+    first = F.min_by(F.struct("reading_id", "record_key", "group_id", "value"), F.struct("loaded_at", "reading_id"))
+    return readings.groupBy("source_file", "line_no").agg(first.alias("_r")).select(
+        "source_file", "line_no", "_r.*")
+
+
+def readings_first_load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summary statistics and ten-bin histogram with every file counted once.
+
+    Rows of a file loaded again are left out, keeping each line's first load.
+    """
+    r = _readings(spark, base_dir).select("reading_id", "source_file", "line_no", "loaded_at", "record_key",
+                                          "group_id", "value")
+    return summary_histogram(first_loads(r), "value")
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating
 # what the jobs above return; the test suite compares the jobs with them.
 _COUNTED = "value IS NOT NULL AND NOT isnan(value)"
@@ -174,3 +208,19 @@ READINGS_DUPLICATE_KEY_GROUPS_SQL = """
 SELECT record_key, group_id, count(*)::BIGINT AS n FROM readings WHERE group_id IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+READINGS_RELOADED_FILES_SQL = """
+WITH l AS (SELECT source_file, line_no, count(*) AS copies, min(loaded_at) AS f, max(loaded_at) AS l
+           FROM readings GROUP BY 1, 2),
+f AS (SELECT source_file, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS lines, min(f) AS first_loaded_at,
+             max(l) AS last_loaded_at FROM l GROUP BY 1)
+SELECT source_file, rows, lines, rows - lines AS extra_rows, first_loaded_at, last_loaded_at FROM f
+WHERE rows > lines
+"""
+
+READINGS_FIRST_LOAD_SUMMARY_SQL = _HISTOGRAM.replace(
+    "FROM readings WHERE",
+    "FROM (SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY source_file, line_no "
+    "ORDER BY loaded_at, reading_id) = 1) WHERE").format(keys="", where="") + """
+SELECT s.n, s.mean, s.stddev, s.min_value, s.max_value, coalesce(h.hist, []) AS hist FROM s LEFT JOIN h ON true
+"""

@@ -30,6 +30,8 @@ CASES = [
     (R, "readings_bin_and_digit"),
     (R, "readings_duplicate_keys"),
     (R, "readings_duplicate_key_groups"),
+    (R, "readings_reloaded_files"),
+    (R, "readings_first_load_summary"),
     (S, "events_value_histogram"),
     (S, "events_value_summary"),
     (S, "events_click_summary"),
@@ -46,7 +48,8 @@ def test_job_matches_sql(spark, sf001, module, name):
     assert_same(df.collect(), expected, columns=df.columns)
 
 
-@pytest.mark.parametrize("name", ["readings_summary_stats", "readings_all_group_summaries", "readings_summary_histogram"])
+@pytest.mark.parametrize("name", ["readings_summary_stats", "readings_all_group_summaries", "readings_summary_histogram",
+                                  "readings_reloaded_files", "readings_first_load_summary"])
 def test_odd_tables(spark, name):
     from conftest import data_dir
     odd = data_dir("odd")
@@ -145,3 +148,14 @@ def test_approximate_quantiles_within_rank_error(spark, sf001):
     hi = np.searchsorted(g1, med.median, "right")
     mid = (len(g1) + 1) / 2
     assert lo - 0.01 * len(g1) <= mid <= hi + 0.01 * len(g1)
+
+
+def test_first_loads_keep_earliest_copy(spark):
+    import datetime
+    t0, t1 = datetime.datetime(2026, 1, 1), datetime.datetime(2026, 1, 5)
+    rows = [(1, "f1", 1, t0, 7, 1, 0.5), (2, "f1", 2, t0, 7, 1, None), (3, "f1", 1, t1, 7, 1, 0.5),
+            (4, "f2", 1, t1, 8, None, 0.25), (5, "f2", 1, t1, 8, None, 0.25)]
+    df = spark.createDataFrame(rows, "reading_id long, source_file string, line_no long, loaded_at timestamp_ntz, "
+                                     "record_key long, group_id long, value double")
+    got = sorted((r.source_file, r.line_no, r.reading_id) for r in R.first_loads(df).collect())
+    assert got == [("f1", 1, 1), ("f1", 2, 2), ("f2", 1, 4)]
