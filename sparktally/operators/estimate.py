@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from sparktally.operators.window import running_sums
 
 
-def distinct_deliveries(df: DataFrame, id_col: str, group_col: str | None = None) -> DataFrame:
+def distinct_deliveries(df: DataFrame, id_col: str) -> DataFrame:
     """One row per id, for inputs where a re-delivered id repeats an identical row.
 
-    With ``group_col`` (a column equal on all copies, such as the batch), the table is
-    hash-partitioned on it once; the de-duplication and any later aggregation by that
-    column then share this one exchange.
+    The exchange is on the id, so it spreads evenly even when one batch or worker holds a
+    large share of the rows; later per-batch aggregations are partial before their own,
+    much smaller, exchange.
     """
-    if group_col is None:
-        return df.dropDuplicates([id_col])
-    return df.repartition(group_col).dropDuplicates([group_col, id_col])
+    return df.dropDuplicates([id_col])
 
 
 def hit_rate(df: DataFrame, predicate: Column, counted: Column | None = None, scale: float = 1.0,

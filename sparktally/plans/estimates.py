@@ -29,7 +29,7 @@ ACCURACY = 1000
 def _trials(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trials with each trial_id once (copies of a re-delivered batch are identical)."""
     raw = read_table(spark, base_dir, "trials").select("trial_id", "batch_id", "worker_id", "x", "y")
-    return distinct_deliveries(raw, "trial_id", "batch_id")
+    return distinct_deliveries(raw, "trial_id")
 
 
 def _counted():
