@@ -54,19 +54,37 @@ def digit_pairs(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     return grouped.agg(sorted_pairs("digit").alias("digits"))
 
 
+def moment_digit_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """``moment_stats`` plus ``digits`` (non-empty (digit, n) pairs in digit order) in one scan.
+
+    The ten digit counts are ``count_if`` aggregates beside the moments, so the values are
+    read and exchanged once (partial aggregation per task) for both.
+    """
+    v = F.col(value)
+    digit = decimal_digit(v)
+    counted = df.where(is_counted(v))
+    counts = F.array(*[F.struct(F.lit(d).alias("digit"), F.count_if(digit == d).alias("n")) for d in range(10)])
+    agg = counted.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("stddev"),
+        F.min(v).alias("min_value"), F.max(v).alias("max_value"), counts.alias("_d"))
+    return agg.select(*by, "n", "mean", "stddev", "min_value", "max_value",
+                      F.filter("_d", lambda p: p["n"] > 0).alias("digits"))
+
+
 def group_summary(df: DataFrame, group_col: str, value: str, group=None, max_collect: int = 1_000_000) -> DataFrame:
     """Statistics, exact median and digit counts per group, for one group or all of them.
 
     With ``group`` given, only rows whose group equals it (compared as integers) are used
     and the filter reaches the Parquet scan. Groups without a counted value give no row.
+    Moments and digit counts come from one aggregation; the exact median adds its own passes.
     """
     rows = df.where(F.col(group_col).isNotNull())
     if group is not None:
         rows = rows.where(F.col(group_col) == F.lit(group).cast("bigint"))
-    stats = summary_stats(rows, value, [group_col], max_collect=max_collect)
-    digits = digit_pairs(rows, value, [group_col])
-    return stats.join(digits, group_col).select(group_col, "n", "mean", "stddev", "min_value",
-                                                "max_value", "median", "digits")
+    stats = moment_digit_stats(rows, value, [group_col])
+    med = exact_median(rows, value, [group_col], max_collect=max_collect).drop("n")
+    return stats.join(med, group_col).select(group_col, "n", "mean", "stddev", "min_value",
+                                             "max_value", "median", "digits")
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:

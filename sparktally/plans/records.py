@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators.histogram import summary_histogram
-from sparktally.operators.stats import digit_pairs, duplicate_keys, summary_stats
+from sparktally.operators.stats import duplicate_keys, group_summary, summary_stats
 from sparktally.sources import records as rec
 from sparktally.sources import sinks, tables
 from sparktally.session import read_table, store_dir, work_dir
@@ -76,10 +76,8 @@ def record_median_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_digit_report(spark: SparkSession, base_dir: str, group: int = 1) -> DataFrame:
     """Raw record files to statistics and digit counts of one group (default 1); no row if empty."""
     _, typed, _ = _staged(spark, base_dir, "group_digit_report")
-    rows = typed.where(F.col("group_id") == F.lit(group).cast("bigint")).select("group_id", "value")
-    stats = summary_stats(rows, "value", ["group_id"])
-    digits = digit_pairs(rows, "value", ["group_id"])
-    return stats.join(digits, "group_id").select("n", "min_value", "max_value", "mean", "stddev", "median", "digits")
+    summary = group_summary(typed.select("group_id", "value"), "group_id", "value", group)
+    return summary.select("n", "min_value", "max_value", "mean", "stddev", "median", "digits")
 
 
 def duplicate_record_keys(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators.histogram import summary_histogram
 from sparktally.operators.median import exact_median
-from sparktally.operators.stats import digit_histogram, digit_pairs, duplicate_keys, summary_stats
+from sparktally.operators.stats import digit_histogram, duplicate_keys, group_summary, summary_stats
 from sparktally.session import read_table
 
 
@@ -25,10 +25,8 @@ def events_value_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def events_click_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics, exact median and digit counts of click events; no row when none match."""
     clicks = (read_table(spark, base_dir, "events").where(F.col("event_type") == "click")
-              .select(F.lit(0).alias("_g"), "value"))
-    stats = summary_stats(clicks, "value", ["_g"])
-    digits = digit_pairs(clicks, "value", ["_g"])
-    return stats.join(digits, "_g").select("n", "mean", "stddev", "min_value", "max_value", "median", "digits")
+              .select(F.lit(0).cast("bigint").alias("_g"), "value"))
+    return group_summary(clicks, "_g", "value").drop("_g")
 
 
 def lineitem_price_median(spark: SparkSession, base_dir: str) -> DataFrame:
