@@ -151,20 +151,24 @@ def sample_points(points: DataFrame, k_per_set: DataFrame, seed: int = 42, id_co
     the threshold is raised until every set has at least k candidates, so the result is
     exactly the k smallest. Fails when a set has fewer than k points.
     """
+    spark = points.sparkSession
     keyed = points.withColumn("_h", hash_unit(seed, F.col(id_col)))
-    sizes = keyed.groupBy(set_col).agg(F.count(F.lit(1)).alias("_n")).join(k_per_set, set_col)
-    short = sizes.where(F.col("_n") < F.col("k")).select(set_col).collect()
+    # One row per point set on each side: the set sizes and the k wanted from each.
+    ks = {r[0]: int(r[1]) for r in k_per_set.select(set_col, "k").collect()}
+    sizes = {r[0]: int(r[1]) for r in keyed.groupBy(set_col).agg(F.count(F.lit(1))).collect()}
+    short = sorted(s for s, k in ks.items() if sizes.get(s, 0) < k)
     if short:
-        raise ValueError(f"point sets with fewer valid points than k: {[r[0] for r in short]}")
-    factor = 8.0
+        raise ValueError(f"point sets with fewer valid points than k: {short}")
+    limit = {s: min(1.0, 8.0 * k / sizes[s]) for s, k in ks.items()}
     while True:
-        limits = F.broadcast(sizes.select(set_col, "k", F.least(F.lit(1.0), F.col("k") * factor / F.col("_n")).alias("_t")))
-        cand = keyed.join(limits, set_col).where((F.col("_h") < F.col("_t")) | (F.col("_t") >= 1.0))
-        enough = cand.groupBy(set_col, "k").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") < F.col("k")).count()
-        missing_sets = sizes.count() - cand.select(set_col).distinct().count()
-        if enough == 0 and missing_sets == 0:
+        limits = spark.createDataFrame([(s, ks[s], limit[s]) for s in ks], f"{set_col} string, k long, _t double")
+        cand = keyed.join(F.broadcast(limits), set_col).where((F.col("_h") < F.col("_t")) | (F.col("_t") >= 1.0))
+        found = {r[0]: int(r[1]) for r in cand.groupBy(set_col).agg(F.count(F.lit(1))).collect()}
+        low = [s for s, k in ks.items() if found.get(s, 0) < k]
+        if not low:
             break
-        factor *= 8.0
+        for s in low:
+            limit[s] = min(1.0, limit[s] * 8.0)
     order = Window.partitionBy(set_col).orderBy(F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string"))),
                                                 F.col(id_col))
     ranked = cand.withColumn("cluster", (F.row_number().over(order) - 1).cast("int"))

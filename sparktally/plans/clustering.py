@@ -208,3 +208,13 @@ n AS (SELECT point_set, cluster, count(*)::BIGINT AS size FROM a GROUP BY ALL)
 SELECT c.point_set, c.cluster, coalesce(n.size, 0)::BIGINT AS size, coalesce(ml.centroid, c.centroid) AS centroid
 FROM seed_centroids c LEFT JOIN n USING (point_set, cluster) LEFT JOIN ml USING (point_set, cluster)
 """
+
+SAMPLE_CENTROIDS_SQL = """
+WITH dims AS (SELECT point_set, max(len(centroid)) AS dim, count(*) AS k FROM seed_centroids GROUP BY 1),
+v AS (SELECT p.point_id, p.point_set, p.features, d.k FROM points p JOIN dims d USING (point_set)
+      WHERE p.features IS NOT NULL AND len(p.features) = d.dim
+        AND len(list_filter(p.features, lambda x: x IS NULL OR isnan(x))) = 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY point_set ORDER BY md5('42:' || CAST(point_id AS VARCHAR)), point_id) - 1
+             AS rank FROM v)
+SELECT point_set, CAST(rank AS INTEGER) AS cluster, point_id, features AS centroid FROM r WHERE rank < k
+"""
