@@ -8,7 +8,7 @@ output is declared by the casts rather than inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.scalar import (
@@ -26,16 +26,23 @@ RECORD_COLUMNS = ["file_name", "line_no", "record_key", "group_id", "value"]
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` as ``file_name, line_no, line``.
 
-    Each file is read whole so its lines can be numbered from 1; a record file therefore
-    has to fit in one task. The LF terminator is removed; a CR before it stays in the line.
+    Files are read as splittable text (lines end at LF only, so a CR before it stays in the
+    line), so a large file is spread over many tasks. Line numbers come from a distributed
+    prefix sum: the rows of each file split are counted (one small row per split), the
+    counts of earlier splits of the same file give the split's offset, and a row's
+    position within its split comes from the scan order, which is the same on every
+    evaluation of the scan.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("_text"))
-    # A final LF ends the last line rather than starting an empty one.
-    body = F.regexp_replace("_text", "\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-    return lines.where(~((F.col("_pos") == 0) & (F.col("line") == "") & (F.length("_text") == 0))).select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    raw = (spark.read.option("lineSep", "\n").text(path)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
+    blocks = raw.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return raw.join(offsets, ["file_name", "_block"]).select(
+        "file_name", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def record_fields(line: Column) -> Column:

@@ -114,3 +114,20 @@ def test_ingest_restart_after_partial_write(spark, tmp_path):
     assert M.ingest_record_lines(lines, root, "00000001")
     assert M.ingested_records(spark, root).count() == 2
     assert not math.isnan(M.ingested_records(spark, root).agg(F.sum("value")).first()[0])
+
+
+def test_text_lines_numbered_across_splits(spark, tmp_path):
+    lines = [f"{i}\t{i % 13}\t0.{i % 1000:06d}" for i in range(1, 30_001)]
+    (tmp_path / "big.tsv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "small.tsv").write_text("7\t1\t0.5\n\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = rec.read_text_lines(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 1
+        got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {("big.tsv", i + 1): line for i, line in enumerate(lines)}
+    want.update({("small.tsv", 1): "7\t1\t0.5", ("small.tsv", 2): ""})
+    assert got == want
