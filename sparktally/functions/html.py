@@ -189,13 +189,14 @@ def texts(nodes) -> str | None:
 
 
 def parse_selector(selector: str) -> list[tuple[str | None, tuple]]:
-    """Descendant steps of a selector such as ``.feed-list li div.item``: (tag or None, classes)."""
+    """Descendant steps of a selector such as ``.feed-list li div.item``: (tag or None, classes).
+
+    An empty selector has no steps and selects the starting elements themselves.
+    """
     steps = []
     for step in selector.split():
         tag, *classes = step.split(".")
         steps.append((tag or None, tuple(c for c in classes if c)))
-    if not steps:
-        raise ValueError("empty selector")
     return steps
 
 

@@ -195,10 +195,10 @@ def kmeans(points: DataFrame, centroids: DataFrame, iterations: int, set_col: st
     if iterations < 1:
         raise ValueError("iterations must be >= 1")
     spark = points.sparkSession
+    if centroids.count() > MAX_CENTROIDS:
+        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
     current = [(r[0], int(r[1]), [float(x) for x in r[2]])
                for r in centroids.select(set_col, "cluster", "centroid").collect()]
-    if len(current) > MAX_CENTROIDS:
-        raise ValueError("too many centroids")
     max_dim = max((len(c[2]) for c in current), default=0)
     data = points.select(set_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
     result = KMeansResult()

@@ -136,9 +136,12 @@ def extract_records(pages: DataFrame, item: str, fields: dict[str, tuple[str, st
 
     ``fields`` maps an output name to (selector relative to the item, how); see
     ``_field_value`` for ``how``. Selectors are tag, class and descendant steps, such as
-    ``div.middle-col.desc a.title``. Output: page_id, item_no and one string per field.
+    ``div.middle-col.desc a.title``; an empty field selector reads the item itself.
+    Output: page_id, item_no and one string per field.
     """
     item_steps = H.parse_selector(item)
+    if not item_steps:
+        raise ValueError("empty item selector")
     parsed = [(name, H.parse_selector(sel), how) for name, (sel, how) in fields.items()]
     for _, _, how in parsed:
         _field_value([], how)

@@ -136,3 +136,13 @@ def test_extract_records_fields(spark):
                                         (1, 3, "/b", None, "B", "B")]
     with pytest.raises(ValueError):
         X.extract_records(pages, "nav li", {"bad": ("a", "html")})
+
+
+def test_generic_extraction_matches_nav_anchors(spark):
+    pages = read_table(spark, data_dir("sf0.01"), "pages").select("page_id", "html")
+    generic = X.extract_records(pages, "nav li a", {"href": ("", "attr:href"), "text": ("", "text")})
+    special = X.extract_anchors(pages, nav_only=True)
+    cols = ["page_id", "href", "text"]
+    kept = generic.where(F.col("href").isNotNull()).select(*cols)
+    assert kept.count() == special.count() > 0
+    assert kept.exceptAll(special.select(*cols)).count() == 0
