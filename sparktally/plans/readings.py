@@ -134,6 +134,21 @@ def readings_first_load_summary(spark: SparkSession, base_dir: str) -> DataFrame
     return summary_histogram(first_loads(r), "value")
 
 
+def readings_late_files(spark: SparkSession, base_dir: str, late_hours: float = 24.0) -> DataFrame:
+    """Source files with readings loaded more than ``late_hours`` after they were recorded.
+
+    Per such file: rows, late rows, and the largest delay in hours. One partial
+    aggregation per file; the delay is computed from the two timestamps in the scan.
+    """
+    r = _readings(spark, base_dir).select("source_file", "recorded_at", "loaded_at")
+    delay = (F.unix_micros(F.col("loaded_at").cast("timestamp")) -
+             F.unix_micros(F.col("recorded_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    per_file = r.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(delay > F.lit(late_hours)).alias("late_rows"),
+        F.max(delay).alias("max_delay_hours"))
+    return per_file.where(F.col("late_rows") > 0)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating
 # what the jobs above return; the test suite compares the jobs with them.
 _COUNTED = "value IS NOT NULL AND NOT isnan(value)"
@@ -224,3 +239,9 @@ READINGS_FIRST_LOAD_SUMMARY_SQL = _HISTOGRAM.replace(
     "ORDER BY loaded_at, reading_id) = 1) WHERE").format(keys="", where="") + """
 SELECT s.n, s.mean, s.stddev, s.min_value, s.max_value, coalesce(h.hist, []) AS hist FROM s LEFT JOIN h ON true
 """
+
+READINGS_LATE_FILES_SQL = """
+WITH d AS (SELECT source_file, (epoch_us(loaded_at) - epoch_us(recorded_at)) / 3600000000.0 AS delay FROM readings)
+SELECT source_file, count(*)::BIGINT AS rows, count_if(delay > 24.0)::BIGINT AS late_rows, max(delay) AS max_delay_hours
+FROM d GROUP BY 1 HAVING count_if(delay > 24.0) > 0
+"""
