@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_CENTROIDS = 100_000
+# Beyond this many dimensions the per-cluster sums are computed per position.
+WIDE_DIMENSIONS = 256
 HASH_SCALE = float(2 ** 52)
 
 
@@ -103,9 +105,13 @@ def centroid_frame(spark, centroids: list[tuple], set_col: str = "point_set") ->
 def cluster_sums(assigned: DataFrame, max_dim: int, set_col: str = "point_set") -> DataFrame:
     """Per (set, cluster): size, variation (sum of dist2) and per-dimension feature sums.
 
-    One hash aggregation with a partial step per task; the sums are one aggregate per
-    dimension up to ``max_dim`` (missing dimensions are NULL and ignored).
+    One hash aggregation with a partial step per task. Up to ``WIDE_DIMENSIONS`` the sums
+    are one aggregate per dimension (missing dimensions are NULL and ignored); wider
+    vectors are exploded into (position, value) rows and summed per position instead, so
+    the aggregation does not grow with the dimension.
     """
+    if max_dim > WIDE_DIMENSIONS:
+        return _wide_cluster_sums(assigned, set_col)
     return assigned.groupBy(set_col, "cluster").agg(
         F.count(F.lit(1)).alias("size"),
         F.sum("dist2").alias("variation"),
@@ -113,6 +119,17 @@ def cluster_sums(assigned: DataFrame, max_dim: int, set_col: str = "point_set")
     )
 
 
+def _wide_cluster_sums(assigned: DataFrame, set_col: str) -> DataFrame:
+    sizes = assigned.groupBy(set_col, "cluster").agg(F.count(F.lit(1)).alias("size"),
+                                                     F.sum("dist2").alias("variation"))
+    per_pos = (assigned.select(set_col, "cluster", F.posexplode("features").alias("_pos", "_x"))
+               .groupBy(set_col, "cluster", "_pos").agg(F.sum("_x").alias("_s")))
+    # One row per (set, cluster) holding one sum per dimension.
+    sums = per_pos.groupBy(set_col, "cluster").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_s"))), lambda p: p["_s"]).alias("_sums"))
+    return sizes.join(sums, [set_col, "cluster"])
+
+
 def cluster_stats(assigned: DataFrame, centroids: DataFrame, set_col: str = "point_set") -> DataFrame:
     """Size and variation per centroid (also empty ones) and the set's total variation."""
     sums = assigned.groupBy(set_col, "cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("dist2").alias("variation"))

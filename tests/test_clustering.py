@@ -127,3 +127,20 @@ def test_sampling_needs_enough_points(spark):
         km.sample_points(pts, k5).collect()
     k4 = spark.createDataFrame([("s", 4)], "point_set string, k long")
     assert sorted(r.point_id for r in km.sample_points(pts, k4).collect()) == [0, 1, 2, 3]
+
+
+def test_wide_sums_equal_narrow_sums(spark, monkeypatch):
+    from sparktally.operators import clustering as ops
+    rows = [("a", [float(i % 5), float(i % 3), float(i)]) for i in range(30)] + [("b", [1.0, 2.0])] * 4
+    pts = spark.createDataFrame(rows, "point_set string, features array<double>")
+    cents = spark.createDataFrame([("a", 0, [0.0, 0.0, 0.0]), ("a", 1, [4.0, 2.0, 20.0]), ("b", 0, [0.0, 0.0])],
+                                  "point_set string, cluster int, centroid array<double>")
+    assigned = ops.assign(pts, cents)
+
+    def sums():
+        return {(r.point_set, r.cluster): (r.size, round(r.variation, 9), [round(x, 9) for x in r._sums[:3] if x is not None])
+                for r in ops.cluster_sums(assigned, 3).collect()}
+
+    narrow = sums()
+    monkeypatch.setattr(ops, "WIDE_DIMENSIONS", 1)
+    assert sums() == narrow
