@@ -37,11 +37,13 @@ _WS = re.compile(r"[ \t\n\r\f]+")
 
 
 class Node:
-    """An element: tag, attributes, class set and children (Nodes and text strings)."""
+    """An element: tag, attributes, class set, children (Nodes and text strings) and its
+    position in document order."""
 
-    __slots__ = ("tag", "attrs", "classes", "children", "parent")
+    __slots__ = ("tag", "attrs", "classes", "children", "parent", "order")
 
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
+    def __init__(self, tag: str, attrs: dict, parent: "Node | None", order: int = -1):
+        self.order = order
         self.tag = tag
         self.attrs = attrs
         self.classes = frozenset((attrs.get("class") or "").split())
@@ -57,6 +59,7 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.created = 0
 
     def _pop_to(self, tag: str) -> None:
         while len(self.stack) > 1:
@@ -86,7 +89,9 @@ class _Builder(HTMLParser):
             self.stack.pop()
         elif tag == "a" and self._in_scope("a"):
             self._pop_to("a")
-        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, self.stack[-1])
+        # Elements are created in document order, so the creation count is that order.
+        self.created += 1
+        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, self.stack[-1], self.created)
         self.stack[-1].children.append(node)
         if tag not in VOID:
             self.stack.append(node)
@@ -143,8 +148,7 @@ def find(nodes, tag: str | None = None, classes: tuple = ()) -> list:
                 seen.add(id(n))
                 out.append(n)
     if len(nodes) > 1:
-        order = {id(n): i for i, n in enumerate(descendants(_root(nodes[0])))}
-        out.sort(key=lambda n: order[id(n)])
+        out.sort(key=lambda n: n.order)
     return out
 
 
