@@ -1,0 +1,2 @@
+"""DataFrame operators: statistics, medians, histograms, filters, running sums, estimates,
+k-means, HTML extraction and RDF triples."""

@@ -146,3 +146,19 @@ def test_generic_extraction_matches_nav_anchors(spark):
     kept = generic.where(F.col("href").isNotNull()).select(*cols)
     assert kept.count() == special.count() > 0
     assert kept.exceptAll(special.select(*cols)).count() == 0
+
+
+def test_generated_records_equal_the_same_rule_in_duckdb(spark):
+    import duckdb
+
+    n, seed = 2000, 11
+    groups = max(10, n // 100)
+
+    def u(field):
+        return f"(('0x' || substr(md5('{seed}:{field}:' || i), 1, 13))::BIGINT / 4503599627370496.0)"
+
+    sql = (f"SELECT i AS record_id, floor({u('key')} * {n + 1})::BIGINT AS record_key, "
+           f"floor({u('group')} * {groups + 1})::BIGINT AS group_id, {u('value')} AS value FROM range({n}) t(i)")
+    want = sorted(duckdb.sql(sql).fetchall())
+    got = sorted(tuple(r) for r in generate_records(spark, n, seed=seed, partitions=3).collect())
+    assert got == want
