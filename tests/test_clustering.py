@@ -144,3 +144,11 @@ def test_wide_sums_equal_narrow_sums(spark, monkeypatch):
     narrow = sums()
     monkeypatch.setattr(ops, "WIDE_DIMENSIONS", 1)
     assert sums() == narrow
+
+
+def test_embeddings_known_answer(spark):
+    base = data_dir("sf0.01")
+    trace = [round(r.total_variation, 6) for r in C.embeddings_kmeans_trace(spark, base).orderBy("iteration").collect()]
+    assert trace == [882.720503, 486.652872, 484.712882, 483.897236, 483.668472]
+    clusters = [(r.init_vec_id, r.size) for r in C.embeddings_kmeans_clusters(spark, base).orderBy("cluster").collect()]
+    assert clusters == [(47, 148), (19, 178), (139, 174)]

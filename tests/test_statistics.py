@@ -160,3 +160,10 @@ def test_first_loads_keep_earliest_copy(spark):
                                      "record_key long, group_id long, value double")
     got = sorted((r.source_file, r.line_no, r.reading_id) for r in R.first_loads(df).collect())
     assert got == [("f1", 1, 1), ("f1", 2, 2), ("f2", 1, 4)]
+
+
+def test_events_histogram_known_answer(spark, sf001):
+    row = S.events_value_histogram(spark, sf001).first()
+    assert (row.n, round(row.mean, 6), round(row.stddev, 6), row.min_value, row.max_value) == (
+        10000, 49.630657, 49.099895, 0.01, 490.02)
+    assert [p.n for p in row.hist] == [4517, 1818, 1211, 842, 531, 354, 253, 148, 115, 211]
