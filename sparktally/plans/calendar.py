@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import extract as X
 from sparktally.operators import triples as T
-from sparktally.session import read_table, store_dir, work_dir
+from sparktally.session import checkpoint_root, read_table, store_dir, work_dir
 from sparktally.sources import tables
 
 EVENT_COLUMNS = ["page_id", "item_no", "link", "title", "description", "event_type", "starts_at"]
@@ -99,7 +99,9 @@ def pages_rdf_export(pages: DataFrame, folder: str) -> tuple[DataFrame, DataFram
     Returns the extracted events and the triples parsed back from the documents under
     ``folder``.
     """
-    events = X.calendar_events(pages.select("page_id", "html"))
+    checkpoint_root(pages.sparkSession)
+    # Parsed once: the events feed the documents and are returned for further use.
+    events = X.calendar_events(pages.select("page_id", "html")).checkpoint()
     T.write_rdf_xml(T.merge_triples(T.event_triples(events, keep=[])), folder)
     return events, T.read_rdf_xml(pages.sparkSession, folder)
 
