@@ -1,4 +1,4 @@
-"""Running totals over an ordered table without a single-partition window.
+"""Running totals and previous-row values over an ordered table without a single-partition window.
 
 ``Window.orderBy(...)`` with no partition moves every row into one task. Here the table is
 range-partitioned on the order columns, each range is summed (one small row per range),
@@ -39,3 +39,30 @@ def running_sums(df: DataFrame, order: Sequence[str], sums: dict[str, str], part
     summed = ranged.select("*", *[F.sum(src).over(within).alias(f"_w_{out}") for out, src in sums.items()])
     joined = summed.join(F.broadcast(offsets), "_range")
     return joined.select(*df.columns, *[(F.col(f"_w_{out}") + F.col(f"_o_{out}")).alias(out) for out in sums])
+
+
+def previous_values(df: DataFrame, order: Sequence[str], cols: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """Adds ``cols[out]`` = the value of the column in the previous row by ``order`` (NULL first).
+
+    A ``lag`` without a single-partition window: rows are range-partitioned on ``order``
+    (checkpointed so each row's range is fixed), ``lag`` runs within each range, and the
+    first row of a range takes the last row of the nearest non-empty range before it from a
+    small table of one row per range. ``order`` must be unique per row.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order)
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint())
+    key = F.struct(*order)
+    lasts = ranged.groupBy("_range").agg(*[F.max_by(src, key).alias(f"_last_{out}") for out, src in cols.items()])
+    # At most one row per range: a single partition here holds a few hundred rows.
+    before = Window.orderBy("_range")
+    prev = lasts.select("_range", *[F.lag(f"_last_{out}").over(before).alias(f"_p_{out}") for out in cols])
+    within = Window.partitionBy("_range").orderBy(*order)
+    lagged = ranged.select("*", F.row_number().over(within).alias("_rn"),
+                           *[F.lag(src).over(within).alias(f"_l_{out}") for out, src in cols.items()])
+    joined = lagged.join(F.broadcast(prev), "_range")
+    return joined.select(*df.columns, *[F.when(F.col("_rn") == 1, F.col(f"_p_{out}")).otherwise(F.col(f"_l_{out}"))
+                                        .alias(out) for out in cols])

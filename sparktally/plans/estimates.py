@@ -20,6 +20,7 @@ from sparktally.operators.estimate import (
     running_estimate,
 )
 from sparktally.operators.stats import repeated_ids
+from sparktally.operators.window import previous_values
 from sparktally.session import read_table
 
 PI_SCALE = 4.0
@@ -139,6 +140,20 @@ def first_within_final_estimate(running: DataFrame, batch: str = "batch", accura
         batch, "cum_trials", "cum_hits", "estimate", "error")
 
 
+def trials_out_of_order_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batches whose earliest sent_at is before the latest sent_at of the batch before them.
+
+    Batches are taken in batch_id order; a re-delivered batch repeats identical rows, so
+    it changes neither bound. Per batch one partial aggregation, then a distributed lag.
+    """
+    t = read_table(spark, base_dir, "trials").select("batch_id", "sent_at")
+    per_batch = t.groupBy("batch_id").agg(F.min("sent_at").alias("min_sent_at"), F.max("sent_at").alias("max_sent_at"))
+    lagged = previous_values(per_batch, ["batch_id"], {"previous_batch_id": "batch_id",
+                                                       "previous_max_sent_at": "max_sent_at"})
+    return lagged.where(F.col("min_sent_at") < F.col("previous_max_sent_at")).select(
+        "batch_id", "min_sent_at", "max_sent_at", "previous_batch_id", "previous_max_sent_at")
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating
 # what the jobs above return; the test suite compares the jobs with them.
 _TRIALS = """
@@ -210,3 +225,11 @@ c AS (SELECT report_id, reported_at, sum(batch_size) OVER w::BIGINT AS trials, s
 SELECT report_id, trials, hits, 4.0 * hits / trials AS estimate, pi() - 4.0 * hits / trials AS error FROM c
 WHERE abs(pi() - 4.0 * hits / trials) <= 1.0 / 1000 ORDER BY reported_at, report_id LIMIT 1
 """
+
+TRIALS_OUT_OF_ORDER_BATCHES_SQL = """
+WITH b AS (SELECT batch_id, min(sent_at) AS min_sent_at, max(sent_at) AS max_sent_at FROM trials GROUP BY 1),
+l AS (SELECT *, lag(batch_id) OVER (ORDER BY batch_id) AS previous_batch_id,
+             lag(max_sent_at) OVER (ORDER BY batch_id) AS previous_max_sent_at FROM b)
+SELECT batch_id, min_sent_at, max_sent_at, previous_batch_id, previous_max_sent_at FROM l
+WHERE min_sent_at < previous_max_sent_at
+"""

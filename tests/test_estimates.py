@@ -12,13 +12,13 @@ from conftest import data_dir
 from oracle import assert_same, duck_rows
 from sparktally.functions.scalar import hit
 from sparktally.operators.estimate import first_within_tolerance, running_estimate
-from sparktally.operators.window import running_sums
+from sparktally.operators.window import previous_values, running_sums
 from sparktally.plans import estimates as E
 
 CASES = ["trials_within_radius", "trials_hit_rate", "trials_hit_rate_by_batch", "trials_hit_rate_by_worker",
          "trials_running_estimate", "trials_first_within_tolerance", "trials_duplicate_deliveries",
          "reports_duplicate_deliveries", "reports_hit_rate_by_worker", "reports_running_estimate",
-         "pi_until_tolerance"]
+         "pi_until_tolerance", "trials_out_of_order_batches"]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -75,3 +75,16 @@ def test_points_running_estimate_matches_brute_force(spark):
     target = 4.0 * cum_h / cum_t
     expect = next(r for r in got if abs(target - r.estimate) <= 0.1)
     assert [(r.batch, r.cum_trials) for r in first] == [(expect.batch, expect.cum_trials)]
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 32])
+def test_previous_values_match_sequential(spark, partitions):
+    rng = random.Random(partitions)
+    keys = rng.sample(range(100_000), 300)
+    rows = [(k, rng.choice([None, rng.randrange(0, 50)])) for k in keys]
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = {r.k: (r.pk, r.pv) for r in previous_values(df, ["k"], {"pk": "k", "pv": "v"}, partitions).collect()}
+    prev = (None, None)
+    for k, v in sorted(rows):
+        assert got[k] == prev
+        prev = (k, v)
