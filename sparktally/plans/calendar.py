@@ -140,6 +140,21 @@ def upsert_calendar_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(CURRENT_EVENT_SCHEMA).parquet(path)
 
 
+def calendar_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per start month and type, each link counted once in its latest fetched version.
+
+    ``month`` is the first day of the start month (NULL when the start is unknown). One
+    partial aggregation per link picks the latest version, then one per (month, type).
+    """
+    pages = _pages(spark, base_dir)
+    events = (X.calendar_events(pages.select("page_id", "html"))
+              .where(F.col("link").isNotNull() & (F.col("link") != ""))
+              .join(pages.select("page_id", "fetched_at"), "page_id"))
+    latest = latest_events(events)
+    month = F.trunc(F.col("starts_at").cast("date"), "month").alias("month")
+    return latest.groupBy(month, "event_type").agg(F.count(F.lit(1)).alias("events"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating
 # what the jobs above return where SQL can state it; the test suite compares with them.
 DEDUPE_GRAPH_TRIPLES_SQL = "SELECT DISTINCT subject, predicate, object, datatype FROM graph_triples"

@@ -159,3 +159,16 @@ def test_upsert_latest_fetch_wins(spark):
     for row in first:
         e = best[row[0]][1]
         assert row == (e.link, e.title, e.description, e.event_type, e.starts_at, e.page_id, e.fetched_at)
+
+
+def test_event_counts_follow_latest_versions(spark):
+    import collections
+    base = data_dir("odd")
+    latest = C.latest_events(
+        X.calendar_events(spark.read.parquet(f"{base}/calendar_pages.parquet").select("page_id", "html"))
+        .where(F.col("link").isNotNull() & (F.col("link") != ""))
+        .join(spark.read.parquet(f"{base}/calendar_pages.parquet").select("page_id", "fetched_at"), "page_id")).collect()
+    want = collections.Counter(
+        ((e.starts_at.date().replace(day=1) if e.starts_at else None), e.event_type) for e in latest)
+    got = {(r.month, r.event_type): r.events for r in C.calendar_event_counts(spark, base).collect()}
+    assert got == dict(want)
