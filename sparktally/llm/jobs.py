@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm import exact_dedup, near_dedup, packing, personal_data, quality, token_counts
+from sparktally.llm import exact_dedup, near_dedup, packing, personal_data, pieces, quality, token_counts, toxicity
 from sparktally.session import read_table
 
 
@@ -55,3 +55,18 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     always = F.filter("spans", lambda s: s["kind"].isin(*personal_data.ALWAYS))
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.ALWAYS],
                         F.sha2(written(always), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity score of every document, from a model that never sees a held-out quarter of the labels."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_documents(read_table(spark, base_dir, "documents"), path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sparktally.llm.expressions import bind, words
 
 BUCKETS = 16384
+TRUSTED_SAMPLE = 20_000
 THRESHOLD = -0.15
 WINDOW = 5
 MIN_WORDS = 10
@@ -34,17 +35,20 @@ def _grams(hashes: Column, buckets: int) -> Column:
     return F.transform(F.concat(hashes, pairs), lambda h: (F.pmod(h, F.lit(buckets)) + 1).cast("int"))
 
 
-def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
+def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, sample: int = TRUSTED_SAMPLE,
                  id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """Log ratio of trusted to corpus frequency for every n-gram bucket, add-one smoothed.
 
     ``trusted`` holds the ids of trusted documents in its first column; repeated and null
-    ids have no effect. With no trusted document at all, every weight is 0. Returns
-    ``buckets`` numbers, whatever the size of the corpus.
+    ids have no effect. The trusted side is fitted on at most ``sample`` of them, chosen by a
+    hash of the id, so that their ids can be sent to every executor and no text is shuffled;
+    the corpus side counts every document. With no trusted document at all, every weight is
+    0. Returns ``buckets`` numbers, whatever the size of the corpus.
     """
-    marks = trusted.select(trusted[trusted.columns[0]].alias("id")).where("id is not null").distinct().withColumn("good", F.lit(1))
+    ids = trusted.select(trusted[trusted.columns[0]].alias("id")).where("id is not null").distinct()
+    marks = ids.orderBy(F.xxhash64("id"), "id").limit(sample).withColumn("good", F.lit(1))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    grams = texts.join(marks, "id", "left").select(
+    grams = texts.join(F.broadcast(marks), "id", "left").select(
         "good", F.explode(bind(_hashes(words(F.col("text"))), lambda h: _grams(h, buckets))).alias("bucket"))
     rows = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("good")).collect()
     good, total = sum(r["good"] for r in rows), sum(r["n"] for r in rows)

@@ -34,9 +34,9 @@ INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 _tables = {"up": _powers(1 << 16, BASE), "down": _powers(1 << 16, INVERSE)}
 
 
-def shingle_set(text: str | None, size: int) -> np.ndarray:
-    """Sorted distinct 64-bit shingle hashes of one text."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+def window_hashes(data: bytes, size: int) -> np.ndarray:
+    """64-bit hashes of every run of ``size`` words in order, or of all words when there are fewer."""
+    words = data.split()
     if not words:
         return np.empty(0, dtype=np.uint64)
     joined = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
@@ -48,7 +48,12 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     starts = np.concatenate(([0], np.flatnonzero(joined == 32) + 1))
     size = min(size, len(words))
     first, last = starts[:-size], starts[size:]
-    return np.unique(mix((prefix[last] - prefix[first]) * _tables["down"][first]))
+    return mix((prefix[last] - prefix[first]) * _tables["down"][first])
+
+
+def shingle_set(text: str | None, size: int) -> np.ndarray:
+    """Sorted distinct shingle hashes of one text."""
+    return np.unique(window_hashes((text or "").encode("utf-8", "surrogatepass").lower(), size))
 
 
 def permutations(count: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
