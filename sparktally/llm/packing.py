@@ -53,21 +53,29 @@ def cuts(tokens: int) -> list[tuple[int, int]]:
     return pieces
 
 
+def _stem(part: str) -> str:
+    """The part without a full stop or comma after a plain letter, which is always a token of its own."""
+    return part[:-1] if part[-1:] in (".", ",") and part[-2:-1].isascii() and part[-2:-1].isalpha() else part
+
+
 def encode_batch(tokenizer: Tokenizer, known: dict[str, bytes], texts: list[str]) -> list[bytes]:
     """Token ids of every text as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that drop white space: every distinct space-separated part is encoded
-    once and remembered in ``known``.
+    For tokenizers that drop white space and keep letters and punctuation apart: every
+    distinct part between spaces and line feeds is encoded once and remembered in ``known``.
     """
-    split = [t.split(" ") for t in texts]
-    new = list(set().union(*split).difference(known))
-    if len(known) + len(new) > CACHED:
+    split = [t.replace("\n", " ").split(" ") for t in texts]
+    new = set().union(*split).difference(known)
+    if len(known) + 2 * len(new) > CACHED:
         known.clear()
-        new = list(set().union(*split))
-    for at in range(0, len(new), 4096):
-        some = new[at:at + 4096]
+        new = set().union(*split)
+    stems = list({*map(_stem, new), ".", ","}.difference(known))
+    for at in range(0, len(stems), 4096):
+        some = stems[at:at + 4096]
         for part, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
             known[part] = np.array(e.ids, dtype="<u4").tobytes()
+    for part in new.difference(known):
+        known[part] = known[part[:-1]] + known[part[-1]]
     return [b"".join(map(known.__getitem__, parts)) for parts in split]
 
 
