@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm import exact_dedup, near_dedup, packing, personal_data, pieces, quality, token_counts, toxicity
+from sparktally.llm import exact_dedup, language_model, near_dedup, packing, personal_data, pieces, quality, token_counts, toxicity
 from sparktally.session import read_table
 
 
@@ -70,3 +70,8 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
     """SentencePiece ids of every document, and whether they decode to its text."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_documents(read_table(spark, base_dir, "documents"), path)
+
+
+def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stupid-backoff log score of every document under the corpus's word pairs."""
+    return language_model.language_model_scores(read_table(spark, base_dir, "documents"))

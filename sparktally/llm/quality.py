@@ -18,6 +18,8 @@ from sparktally.llm.expressions import bind, words
 
 BUCKETS = 16384
 TRUSTED_SAMPLE = 20_000
+# Occurrences assumed in advance in both sources, so that rare n-grams say little.
+PRIOR = 5.0
 THRESHOLD = -0.15
 WINDOW = 5
 MIN_WORDS = 10
@@ -37,7 +39,7 @@ def _grams(hashes: Column, buckets: int) -> Column:
 
 def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, sample: int = TRUSTED_SAMPLE,
                  id_col: str = "doc_id", text_col: str = "text") -> list[float]:
-    """Log ratio of trusted to corpus frequency for every n-gram bucket, add-one smoothed.
+    """Log ratio of trusted to corpus frequency for every n-gram bucket, smoothed by ``PRIOR``.
 
     ``trusted`` holds the ids of trusted documents in its first column; repeated and null
     ids have no effect. The trusted side is fitted on at most ``sample`` of them, chosen by a
@@ -52,9 +54,9 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, sa
         "good", F.explode(bind(_hashes(words(F.col("text"))), lambda h: _grams(h, buckets))).alias("bucket"))
     rows = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("good")).collect()
     good, total = sum(r["good"] for r in rows), sum(r["n"] for r in rows)
-    weights = [math.log((total + buckets) / (good + buckets)) if good else 0.0] * buckets
+    weights = [0.0] * buckets
     for r in rows if good else []:
-        weights[r["bucket"] - 1] = math.log((r["good"] + 1) / (good + buckets)) - math.log((r["n"] + 1) / (total + buckets))
+        weights[r["bucket"] - 1] = math.log((r["good"] + PRIOR) / (r["n"] * good / total + PRIOR))
     return weights
 
 
