@@ -2,88 +2,56 @@
 
 Spark's own ``median``/``percentile`` keep every distinct value of a group in one aggregation
 buffer, so a group holding a third of a 100 TB table would land in a single task. Here the
-exact median is a distributed selection of the ranks (n + 1) div 2 and n div 2 + 1:
-
-1. One aggregation gives n, min and max per group.
-2. Groups of at most ``max_collect`` values are finished directly: their values are sorted in
-   one task each, which is bounded by ``max_collect``.
-3. For larger groups each pass counts the candidate values in ``buckets`` equal-width buckets
-   between the current candidate min and max (a partial aggregation, so a hot group is split
-   across all tasks), then keeps only the bucket holding the wanted rank, with exact counts
-   of the values below it. The candidate set shrinks strictly every pass, usually by a factor
-   near ``buckets``; once it holds at most ``max_collect`` values (or a single distinct value)
-   it is sorted and indexed.
-
-The per-rank state is a small table (two rows per large group); it is broadcast when it is
-small and joined normally otherwise, and checkpointed every pass so the plan does not grow.
+exact median takes the same fixed steps for every size:
+
+1. Count the rows of each distinct (group, value); repeated values collapse before the shuffle.
+2. Range-partition these counts by group and value, so a large group spans many tasks.
+3. Sum the counts of each group in each range and turn the sums into offsets.
+4. Pick the values whose running count covers the ranks (n + 1) div 2 and n div 2 + 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.scalar import is_counted
 from sparktally.session import checkpoint_root
 
-BROADCAST_ROWS = 100_000
-
-
-def _maybe_broadcast(small: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(small) if rows <= BROADCAST_ROWS else small
 
-
-def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), max_collect: int = 1_000_000,
-                 buckets: int = 1024) -> DataFrame:
+def exact_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values.
 
-    NULL and NaN values are left out. Returns ``*by, n, median``; without groups it returns
-    one row, with n = 0 and a NULL median for empty input. Grouped, groups with no counted
-    value give no row.
+    NULL and NaN values are left out; infinite values count. Returns ``*by, n, median``;
+    without groups it returns one row, with n = 0 and a NULL median for empty input. Grouped,
+    groups with no counted value and the NULL group give no row.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = list(by) if by else ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
-    vals = base.where(is_counted(F.col(value))).select(*keys, F.col(value).cast("double").alias("v"))
-
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo_v"),
-                                     F.max("v").alias("hi_v")).checkpoint()
-    targets = counts.select(*keys, "n", ((F.col("n") + 1) / 2).cast("long").alias("r1"),
-                            ((F.col("n") / 2).cast("long") + 1).alias("r2"))
-
-    large = counts.where(F.col("n") > max_collect)
-    n_large = large.count()
-
-    # Groups small enough to sort in one task.
-    small_vals = vals if n_large == 0 else vals.join(_maybe_broadcast(large.select(*keys), n_large), keys, "left_anti")
-    small = (small_vals.groupBy(*keys).agg(F.sort_array(F.collect_list("v")).alias("_s"))
-             .join(targets, keys)
-             .select(*keys, "n", F.element_at("_s", F.col("r1").cast("int")).alias("v1"),
-                     F.element_at("_s", F.col("r2").cast("int")).alias("v2")))
-    parts = [small]
-
-    if n_large:
-        vals.persist(StorageLevel.MEMORY_AND_DISK)
-        ranks = (large.join(targets.select(*keys, "r1", "r2"), keys)
-                 .select(*keys, "n", "lo_v", "hi_v", F.explode(F.array_distinct(F.array("r1", "r2"))).alias("r")))
-        state = ranks.select(*keys, "r", F.lit(0).cast("long").alias("below"), F.col("n").alias("size"),
-                             "lo_v", "hi_v").checkpoint()
-        picked = _select_ranks(vals, state, keys, max_collect, buckets)
-        large_med = (targets.join(large.select(*keys), keys)
-                     .join(picked.withColumnRenamed("r", "r1").withColumnRenamed("value", "v1"), keys + ["r1"])
-                     .join(picked.withColumnRenamed("r", "r2").withColumnRenamed("value", "v2"), keys + ["r2"])
-                     .select(*keys, "n", "v1", "v2"))
-        parts.append(large_med)
-
-    result = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    counts = (base.where(is_counted(F.col(value))).dropna(subset=keys)
+              .groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    # Checkpointed so that the range each row falls in is the same for both uses.
+    ranged = (counts.repartitionByRange(*keys, "_v").withColumn("_range", F.spark_partition_id()).checkpoint())
+
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*keys, "_range").agg(F.sum("_c").alias("_t")).select(
+        *keys, "_range", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"), F.sum("_t").over(group).alias("n"))
+    within = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranged.withColumn("_upto", F.sum("_c").over(within)).join(offsets, [*keys, "_range"]).withColumn(
+        "_upto", F.col("_upto") + F.col("_before"))
+
+    def at(rank):
+        return F.max(F.when((F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto")), F.col("_v")))
+
+    out = placed.groupBy(*keys, "n").agg(at(F.expr("(n + 1) div 2")).alias("_v1"), at(F.expr("n div 2 + 1")).alias("_v2"))
     # lo + (hi - lo) / 2 is the midpoint without overflow for any two finite doubles.
-    median = F.when(F.col("v1") == F.col("v2"), F.col("v1")).otherwise(
-        F.col("v1") + (F.col("v2") - F.col("v1")) * 0.5)
-    out = result.select(*keys, "n", median.alias("median"))
+    median = F.when(F.col("_v1") == F.col("_v2"), F.col("_v1")).otherwise(F.col("_v1") + (F.col("_v2") - F.col("_v1")) * 0.5)
+    out = out.select(*keys, "n", median.alias("median"))
     if by:
         return out
     # Global: exactly one row, also for empty input.
@@ -92,42 +60,6 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), max_collect:
             .select(F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "median"))
 
 
-def _select_ranks(vals: DataFrame, state: DataFrame, keys: list[str], max_collect: int, buckets: int) -> DataFrame:
-    """Narrows each (group, rank) to at most ``max_collect`` candidates, then picks the value."""
-    done = None
-    while True:
-        active = state.where((F.col("size") > max_collect) & (F.col("lo_v") < F.col("hi_v")))
-        n_active = active.count()
-        if n_active == 0:
-            break
-        rest = state.where(~((F.col("size") > max_collect) & (F.col("lo_v") < F.col("hi_v"))))
-        done = rest if done is None else done.unionByName(rest)
-        cand = vals.join(_maybe_broadcast(active, n_active), keys).where(
-            (F.col("v") >= F.col("lo_v")) & (F.col("v") <= F.col("hi_v")))
-        # Halving both sides keeps (hi - lo) finite for any pair of finite doubles.
-        scaled = (F.col("v") * 0.5 - F.col("lo_v") * 0.5) / (F.col("hi_v") * 0.5 - F.col("lo_v") * 0.5)
-        bucket = F.least(F.floor(scaled * buckets), F.lit(buckets - 1)).cast("int")
-        per_bucket = cand.groupBy(*keys, "r", "below", bucket.alias("bucket")).agg(
-            F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-        w = Window.partitionBy(*keys, "r").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-        cum = per_bucket.withColumn("cum", F.sum("c").over(w))
-        chosen = cum.where((F.col("below") + F.col("cum") - F.col("c") < F.col("r"))
-                           & (F.col("r") <= F.col("below") + F.col("cum")))
-        state = chosen.select(*keys, "r", (F.col("below") + F.col("cum") - F.col("c")).alias("below"),
-                              F.col("c").alias("size"), F.col("bmin").alias("lo_v"),
-                              F.col("bmax").alias("hi_v")).checkpoint()
-    final = state if done is None else done.unionByName(state)
-    final = final.checkpoint()
-    n_final = final.count()
-    single = final.where(F.col("lo_v") == F.col("hi_v")).select(*keys, "r", F.col("lo_v").alias("value"))
-    multi = final.where(F.col("lo_v") < F.col("hi_v"))
-    sorted_cands = (vals.join(_maybe_broadcast(multi, n_final), keys)
-                    .where((F.col("v") >= F.col("lo_v")) & (F.col("v") <= F.col("hi_v")))
-                    .groupBy(*keys, "r", "below").agg(F.sort_array(F.collect_list("v")).alias("_s")))
-    picked = sorted_cands.select(*keys, "r", F.element_at("_s", (F.col("r") - F.col("below")).cast("int")).alias("value"))
-    return single.unionByName(picked)
-
-
 def approx_median(df: DataFrame, value: str, by: Sequence[str] = (), rank_error: float = 0.01) -> DataFrame:
     """Approximate median per group, a value whose rank is within ``rank_error * n`` of the middle.
 

@@ -30,10 +30,10 @@ def moment_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def summary_stats(df: DataFrame, value: str, by: Sequence[str] = (), max_collect: int = 1_000_000) -> DataFrame:
+def summary_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Statistics with the exact median: ``*by, n, mean, stddev, min_value, max_value, median``."""
     stats = moment_stats(df, value, by)
-    med = exact_median(df, value, by, max_collect=max_collect).drop("n")
+    med = exact_median(df, value, by).drop("n")
     if by:
         return stats.join(med, list(by), "left").select(*by, "n", "mean", "stddev", "min_value", "max_value", "median")
     # Both sides are exactly one row.
@@ -71,7 +71,7 @@ def moment_digit_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFram
                       F.filter("_d", lambda p: p["n"] > 0).alias("digits"))
 
 
-def group_summary(df: DataFrame, group_col: str, value: str, group=None, max_collect: int = 1_000_000) -> DataFrame:
+def group_summary(df: DataFrame, group_col: str, value: str, group=None) -> DataFrame:
     """Statistics, exact median and digit counts per group, for one group or all of them.
 
     With ``group`` given, only rows whose group equals it (compared as integers) are used
@@ -82,7 +82,7 @@ def group_summary(df: DataFrame, group_col: str, value: str, group=None, max_col
     if group is not None:
         rows = rows.where(F.col(group_col) == F.lit(group).cast("bigint"))
     stats = moment_digit_stats(rows, value, [group_col])
-    med = exact_median(rows, value, [group_col], max_collect=max_collect).drop("n")
+    med = exact_median(rows, value, [group_col]).drop("n")
     return stats.join(med, group_col).select(group_col, "n", "mean", "stddev", "min_value",
                                              "max_value", "median", "digits")
 

@@ -89,8 +89,7 @@ def test_four_values(spark):
     assert row.mean == 2.5 and row.median == 2.5 and math.isclose(row.stddev, 1.118034, rel_tol=1e-6)
 
 
-@pytest.mark.parametrize("max_collect", [1, 7, 50, 10_000])
-def test_exact_median_selection_matches_numpy(spark, max_collect):
+def test_exact_median_selection_matches_numpy(spark):
     rng = random.Random(7)
     rows = []
     # A hot group with a third of the rows, ties and a few extreme values, plus small groups.
@@ -100,7 +99,7 @@ def test_exact_median_selection_matches_numpy(spark, max_collect):
         rows.append((g, v))
     rows += [(1, 1.7e308), (1, -1.7e308), (99, None), (99, float("nan")), (98, 3.0)]
     df = spark.createDataFrame(rows, "g long, v double")
-    got = {r.g: (r.n, r.median) for r in exact_median(df, "v", ["g"], max_collect=max_collect, buckets=8).collect()}
+    got = {r.g: (r.n, r.median) for r in exact_median(df, "v", ["g"]).collect()}
     groups = {}
     for g, v in rows:
         if v is not None and not math.isnan(v):
@@ -112,11 +111,18 @@ def test_exact_median_selection_matches_numpy(spark, max_collect):
         lo, hi = s[(n + 1) // 2 - 1], s[n // 2]
         assert got[g][0] == n
         assert got[g][1] == (lo if lo == hi else lo + (hi - lo) * 0.5), g
-    glob = exact_median(df, "v", max_collect=max_collect, buckets=8).first()
+    glob = exact_median(df, "v").first()
     allv = sorted(v for vals in groups.values() for v in vals)
     assert glob.n == len(allv) and glob.median == float(np.median(allv))
 
 
+def test_exact_median_of_infinite_tied_and_widely_spread_values(spark):
+    inf = float("inf")
+    groups = {1: [-inf, -inf, 1.0, inf, inf], 2: [2.0] * 500 + [3.0] * 499, 3: [10.0**k for k in range(-30, 31)], 4: [1.0, inf]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g int, v double")
+    assert {r.g: r.median for r in exact_median(df, "v", ["g"]).collect()} == {1: 1.0, 2: 2.0, 3: 1.0, 4: inf}
+
+
 def test_exact_median_empty(spark):
     df = spark.createDataFrame([(None,)], "v double")
     row = exact_median(df, "v").collect()
