@@ -2,44 +2,100 @@
 
 A word's score given the word before it is ``c(before, word) / c(before)`` when the pair
 occurs at least ``MIN_PAIRS`` times in the corpus, and ``BACKOFF * c(word) / words`` otherwise,
-so a document cannot vouch for a pair that only it contains. Counts live in tables keyed by
-hash; exploded pairs are joined to them and summed for each document. Frequent pairs are
-pre-aggregated for counting, and joins on them can be split by adaptive execution.
+so a document cannot vouch for a pair that only it contains.
+
+1. Documents are dealt into blocks of about ``BLOCK_BYTES`` by a hash of id and text.
+2. Every block lists its distinct n-grams with their counts, cut by ranges of their hash.
+3. All blocks' lists for one range meet in a task and are summed: this is the count table of
+   the corpus, partitioned by hash. An n-gram comes at most once from each block, so a
+   frequent one is no heavier than others.
+4. The sums go back to the blocks that asked for them, are joined to the block's n-grams and
+   added up for each document.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.expressions import bind, words
+from sparktally.llm.shingles import window_hashes
 
 BACKOFF = 0.4
 MIN_PAIRS = 2
+# Text of one block; its n-grams and their sorted order take about twelve times as much memory.
+BLOCK_BYTES = 16 << 20
+# Stands for every word of the corpus in the count table; sorts before all hashes.
+ALL_WORDS = np.zeros(1, dtype=np.uint64)
+
+
+def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and then of all pairs of words, in text order, and the words of each text."""
+    words, pairs = [ALL_WORDS[:0]], []
+    for text in texts:
+        data = (text.as_py() or "").lower().encode("utf-8", "surrogatepass")
+        words.append(window_hashes(data, 1))
+        if len(words[-1]) > 1:
+            pairs.append(window_hashes(data, 2))
+    return np.concatenate(words + pairs), np.array([len(w) for w in words[1:]], dtype=np.int64)
+
+
+def _list_ngrams(ranges: int):
+    """Lists a block's distinct n-grams with their counts, one row for each range of hashes."""
+    starts = np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)
+
+    def count(group: pa.Table) -> pa.Table:
+        ngrams, sizes = _ngrams(group["text"])
+        distinct, counts = np.unique(ngrams, return_counts=True)
+        distinct, counts = np.concatenate([ALL_WORDS, distinct]), np.concatenate([[sizes.sum()], counts]).astype(np.uint32)
+        cuts = [0, *np.searchsorted(distinct, starts).tolist(), len(distinct)]
+        filled = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        return pa.table({
+            "part": pa.array([i for i, _, _ in filled], pa.int64()),
+            "block": pa.array([group["block"][0].as_py()] * len(filled), pa.int64()),
+            "ngrams": pa.array([distinct[a:b].tobytes() for _, a, b in filled], pa.binary()),
+            "counts": pa.array([counts[a:b].tobytes() for _, a, b in filled], pa.binary())})
+
+    return count
+
+
+def _sum_counts(group: pa.Table) -> pa.Table:
+    """Replaces every block's own counts by those of the whole corpus (32-bit floats, exact up to 16 million)."""
+    ngrams = np.frombuffer(b"".join(group["ngrams"].to_pylist()), dtype=np.uint64)
+    counts = np.frombuffer(b"".join(group["counts"].to_pylist()), dtype=np.uint32)
+    _, place = np.unique(ngrams, return_inverse=True)
+    totals = np.bincount(place, weights=counts).astype(np.float32)[place].tobytes()
+    ends = np.cumsum([len(n) // 2 for n in group["ngrams"].to_pylist()]).tolist()
+    return pa.table({"part": group["part"], "block": group["block"],
+                     "totals": pa.array([totals[a:b] for a, b in zip([0, *ends], ends, strict=False)], pa.binary())})
+
+
+def _score(docs: pa.Table, sums: pa.Table) -> pa.Table:
+    """Scores the documents of a block with the corpus counts of its n-grams."""
+    ngrams, sizes = _ngrams(docs["text"])
+    totals = np.frombuffer(b"".join(sums.sort_by("part")["totals"].to_pylist()), dtype=np.float32).astype(np.float64)
+    counts = totals[1:][np.unique(ngrams, return_inverse=True)[1]]
+    words, pairs = np.split(counts, [sizes.sum()])
+    scores = np.log(words) + np.log(BACKOFF / max(totals[0], 1.0))
+    follows = np.ones(len(words), dtype=bool)
+    follows[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    second, known = np.flatnonzero(follows), pairs >= MIN_PAIRS
+    scores[second[known]] = np.log(pairs[known]) - np.log(words[second[known] - 1])
+    of_text = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=scores, minlength=len(sizes))
+    return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(sizes), "log_score": pa.array(of_text, pa.float64())})
 
 
-def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_words, log_score`` for every document: the sum of its words' log scores.
+def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``doc_id, n_words, log_score`` for every row of ``docs``: the sum of its words' log scores.
 
-    Words are compared in lower case. A document's first word has no word before it and is
-    scored by its own frequency. Null and empty texts have no words and a score of 0. Rows
-    that share an id are scored as one document; a null id is an id like any other.
+    Words are the runs between ASCII white space, compared in lower case. A document's first
+    word has no word before it and is scored by its own frequency. Null and empty texts have no
+    words and a score of 0. Rows that repeat an id, or have none, are scored separately.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    hashes = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w))
-    pairs = bind(hashes, lambda h: F.transform(h, lambda w, i: F.struct(F.get(h, i - 1).alias("u"), w.alias("w"))))
-    exploded = texts.select("id", F.explode(pairs).alias("p")).select("id", "p.u", "p.w")
-    singles = exploded.groupBy(F.col("w").alias("key")).agg(F.count(F.lit(1)).alias("n_key"))
-    total = singles.agg(F.sum("n_key")).first()[0] or 1
-    counted = exploded.where("u is not null").groupBy("u", "w").agg(F.count(F.lit(1)).alias("n_pair")).where(F.col("n_pair") >= MIN_PAIRS)
-    found = exploded.join(counted, ["u", "w"], "left").select(
-        "id", "n_pair", F.when(F.col("n_pair").isNull(), F.col("w")).otherwise(F.col("u")).alias("key"))
-    score = F.log("n_pair") - F.log("n_key")
-    backed_off = F.log("n_key") + math.log(BACKOFF / total)
-    scored = found.join(singles, "key").groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_words"), F.sum(F.coalesce(score, backed_off)).alias("log_score"))
-    empty = texts.select("id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("log_score"))
-    return scored.unionByName(empty).groupBy(F.col("id").alias("doc_id")).agg(
-        F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    blocks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    lists = dealt.groupBy("block").applyInArrow(_list_ngrams(blocks), "part long, block long, ngrams binary, counts binary")
+    sums = lists.groupBy("part").applyInArrow(_sum_counts, "part long, block long, totals binary")
+    return dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(_score, "doc_id long, n_words long, log_score double")
