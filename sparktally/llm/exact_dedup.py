@@ -25,22 +25,24 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return keys.join(shared, ["size", "prefix"], "left_semi").select("id").distinct()
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_digest: bool = False) -> DataFrame:
     """For every row its group of equal texts: ``doc_id, keep_id, group_size, kept``.
 
     Of equal texts the largest id stays. A null text counts as empty. Rows that repeat both
     id and text count in ``group_size`` and share their verdict. A row without an id cannot
-    be told from others and stands alone: kept, with a null ``keep_id``.
+    be told from others and stands alone: kept, with a null ``keep_id``. ``with_digest`` adds
+    ``text_sha256``, for which every text is read in full.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     candidates = _candidates(texts)
-    alone = texts.select("id").join(candidates, "id", "left_anti").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    hashed = texts.join(candidates, "id", "left_semi").select("id", F.sha2("text", 256).alias("digest"))
-    groups = hashed.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    grouped = hashed.join(groups, "digest").select("id", "keep_id", "group_size")
-    return alone.unionByName(grouped).select(
-        F.col("id").alias("doc_id"), "keep_id", "group_size", F.coalesce(F.col("id") == F.col("keep_id"), F.lit(True)).alias("kept"))
+    digest = F.sha2("text", 256).alias("text_sha256")
+    alone = texts.select("id", *[digest] * with_digest).join(candidates, "id", "left_anti").select(
+        "*", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    hashed = texts.join(candidates, "id", "left_semi").select("id", digest)
+    groups = hashed.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    grouped = hashed.join(groups, "text_sha256").select(*alone.columns)
+    kept = F.coalesce(F.col("id") == F.col("keep_id"), F.lit(True)).alias("kept")
+    return alone.unionByName(grouped).select(F.col("id").alias("doc_id"), "keep_id", "group_size", kept, *["text_sha256"] * with_digest)
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -24,9 +24,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's group of equal texts, with the SHA-256 of its text."""
-    docs = read_table(spark, base_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+    return exact_dedup.exact_duplicates(read_table(spark, base_dir, "documents"), with_digest=True)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

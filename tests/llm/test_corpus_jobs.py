@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -81,6 +82,14 @@ def test_rows_without_an_id_stand_alone(spark):
     assert {(r.doc_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()} == {(None, True), (1, True), (2, False)}
 
 
+def test_repeated_rows_and_rows_without_an_id_each_get_a_digest(spark):
+    texts, ids = ["same", "same", "other", None, None, "alone"], [1, 1, 1, None, 2, None]
+    found = exact_dedup.exact_duplicates(documents(spark, texts, ids), with_digest=True).collect()
+    expected = [(i, hashlib.sha256((t or "").encode()).hexdigest()) for i, t in zip(ids, texts, strict=True)]
+    assert Counter((r.doc_id, r.text_sha256) for r in found) == Counter(expected)
+    assert sorted(r.group_size for r in found) == [1, 1, 1, 1, 2, 2]
+
+
 def test_near_duplicates_equal_brute_force_components(spark, monkeypatch):
     texts = list(ODD)
     for family in range(6):
@@ -120,7 +129,7 @@ def test_token_counts_equal_the_tokenizer(spark):
 
 
 def test_packed_pieces_rebuild_every_document(spark):
-    texts = [*ODD, *[prose(i, 50 * i) for i in range(40)]]
+    texts = [*ODD, "a|b | c. |", *[prose(i, 50 * i) for i in range(40)]]
     reference = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     found = packing.pack_documents(documents(spark, texts), tokenizer_file("word_bpe_49k.json"), 2).toPandas()
     for i, text in enumerate(texts):
@@ -200,7 +209,7 @@ def test_toxicity_ranks_held_out_documents(spark):
 
 def test_language_model_scores_equal_a_direct_count(spark):
     texts = ["a b a b c", "a b d", "e", None, ""]
-    found = rows(language_model.language_model_scores(documents(spark, texts)))
+    found = rows(language_model.language_model_scores(documents(spark, texts), block_bytes=8))
     split = [(t or "").split() for t in texts]
     one = Counter(w for s in split for w in s)
     two = Counter(p for s in split for p in zip(s, s[1:]))
