@@ -43,7 +43,7 @@ def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _list_ngrams(ranges: int):
     """Lists a block's distinct n-grams with their counts, one row for each range of hashes."""
-    starts = np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)
+    starts = np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
 
     def count(group: pa.Table) -> pa.Table:
         ngrams, sizes = _ngrams(group["text"])

@@ -129,7 +129,7 @@ def test_token_counts_equal_the_tokenizer(spark):
 
 
 def test_packed_pieces_rebuild_every_document(spark):
-    texts = [*ODD, "a|b | c. |", *[prose(i, 50 * i) for i in range(40)]]
+    texts = [*ODD, "a|b | c. |", "Big BIG, big. Été ÉTÉ. J\u030c", *[prose(i, 50 * i) for i in range(40)]]
     reference = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     found = packing.pack_documents(documents(spark, texts), tokenizer_file("word_bpe_49k.json"), 2).toPandas()
     for i, text in enumerate(texts):
