@@ -14,6 +14,7 @@ import os
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,14 +33,14 @@ SMALLEST_CUT = 64
 # Share of a sequence that may stay empty to save a cut.
 SLACK = 0.004
 CACHED = 700_000
+# Stands between parts that are encoded together; a token of its own between spaces.
+MARK = "|"
+PRINTABLE = "".join(map(chr, range(32, 127)))
 # Unfinished pieces that one task packs again, about.
 REPACKED = 200_000
 REPACK_BASE = 1 << 30
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
 
-_workers: dict[int, tuple[Tokenizer, dict[str, bytes]]] = {}
-
-
 def cuts(tokens: int) -> list[tuple[int, int]]:
     """``(class, length)`` of the pieces of a document, in order."""
     pieces = [(1, CAPACITY)] * (tokens // CAPACITY)
@@ -53,29 +54,66 @@ def cuts(tokens: int) -> list[tuple[int, int]]:
     return pieces
 
 
+class Encoder(NamedTuple):
+    """A tokenizer, the same one for lower-case ASCII that needs no normalizing, and the ids of known parts."""
+
+    whole: Tokenizer
+    plain: Tokenizer
+    known: dict[str, bytes]
+
+
+_workers: dict[int, Encoder] = {}
+
+
+def load_encoder(definition: str) -> Encoder:
+    """For tokenizers that lower-case, drop white space and keep letters and punctuation apart."""
+    whole, plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+    if whole.normalizer is None or whole.normalizer.normalize_str(PRINTABLE) != PRINTABLE.lower():
+        raise ValueError("packing needs a tokenizer that lower-cases its text")
+    plain.normalizer = None
+    return Encoder(whole, plain, {})
+
+
 def _stem(part: str) -> str:
-    """The part without a full stop or comma after a plain letter, which is always a token of its own."""
-    return part[:-1] if part[-1:] in (".", ",") and part[-2:-1].isascii() and part[-2:-1].isalpha() else part
+    """What has to be encoded for a part: a full stop or comma after a plain letter is always a token of its own."""
+    stem = part[:-1] if part[-1:] in (".", ",") and part[-2:-1].isascii() and part[-2:-1].isalpha() else part
+    return stem.lower() if stem.isascii() else stem
+
+
+def _encode_together(tokenizer: Tokenizer, parts: list[str], mark: bytes) -> Iterator[bytes]:
+    """Token ids of every part, from one text with ``MARK`` between them; less work than a text for each."""
+    [encoded] = tokenizer.encode_batch_fast([f" {MARK} ".join(parts)], add_special_tokens=False)
+    ids = np.array(encoded.ids, dtype="<u4")
+    data, start = ids.tobytes(), 0
+    for end in [*(4 * np.flatnonzero(ids == np.frombuffer(mark, dtype="<u4"))).tolist(), len(data)]:
+        yield data[start:end]
+        start = end + 4
 
 
-def encode_batch(tokenizer: Tokenizer, known: dict[str, bytes], texts: list[str]) -> list[bytes]:
+def encode_batch(encoder: Encoder, texts: list[str]) -> list[bytes]:
     """Token ids of every text as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that drop white space and keep letters and punctuation apart: every
-    distinct part between spaces and line feeds is encoded once and remembered in ``known``.
+    Every distinct part between spaces and line feeds is encoded once and remembered.
     """
+    whole, plain, known = encoder
     split = [t.replace("\n", " ").split(" ") for t in texts]
     new = set().union(*split).difference(known)
     if len(known) + 2 * len(new) > CACHED:
         known.clear()
         new = set().union(*split)
-    stems = list({*map(_stem, new), ".", ","}.difference(known))
-    for at in range(0, len(stems), 4096):
-        some = stems[at:at + 4096]
-        for part, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-            known[part] = np.array(e.ids, dtype="<u4").tobytes()
-    for part in new.difference(known):
-        known[part] = known[part[:-1]] + known[part[-1]]
+    stems = {part: _stem(part) for part in new}
+    missing = {*stems.values(), ".", ","}.difference(known)
+    alone = [s for s in missing if MARK in s] + [MARK]
+    for part, e in zip(alone, whole.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+        known[part] = np.array(e.ids, dtype="<u4").tobytes()
+    missing = missing.difference(alone)
+    for tokenizer, together in (plain, [s for s in missing if s.isascii()]), (whole, [s for s in missing if not s.isascii()]):
+        for at in range(0, len(together), 4096):
+            some = together[at:at + 4096]
+            known.update(zip(some, _encode_together(tokenizer, some, known[MARK]), strict=True))
+    for part, stem in stems.items():
+        if part not in known:
+            known[part] = known[stem] + (known[part[-1]] if len(stem) < len(part) else b"")
     return [b"".join(map(known.__getitem__, parts)) for parts in split]
 
 
@@ -85,7 +123,7 @@ def _fill(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> It
     key = hash(definition)
     if key not in _workers:
         _workers.clear()
-        _workers[key] = Tokenizer.from_str(definition), {}
+        _workers[key] = load_encoder(definition)
     end, sequence = np.array([end_id], dtype="<u4").tobytes(), TaskContext.get().partitionId() << 32
     waiting: dict[int, list[tuple]] = defaultdict(list)
     schema = pa.schema([(c, pa.binary() if c == "ids" else pa.int64()) for c in (f.split()[0] for f in PIECES.split(", "))])
@@ -94,7 +132,7 @@ def _fill(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> It
         ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         done = []
         for at in range(0, len(ids), 256):
-            for doc, data in zip(ids[at:at + 256], encode_batch(*_workers[key], texts[at:at + 256]), strict=True):
+            for doc, data in zip(ids[at:at + 256], encode_batch(_workers[key], texts[at:at + 256]), strict=True):
                 data += end
                 start, total = 0, len(data) // 4
                 for k, length in cuts(total):
