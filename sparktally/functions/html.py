@@ -1,6 +1,6 @@
 """A small HTML tree builder and selectors, used per page inside Spark tasks.
 
-Built on the standard library's tokenizer (``html.parser``), which already keeps script
+Built on the standard library's tokenizer (``html.parser``), which keeps script
 and style text as text, drops comments and decodes character references once. On top of
 it this module applies the tree-construction rules of the HTML standard that matter for
 real listing pages: void elements, implied end tags (a new ``li`` closes the open one,
@@ -12,6 +12,7 @@ steps, which is what the extraction jobs need.
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 # Elements that never have content (the HTML standard's void elements).
@@ -33,6 +34,9 @@ SCOPE = frozenset("applet caption html table td th marquee object template".spli
 BUTTON_SCOPE = SCOPE | {"button"}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Elements that hold text only; their character references still count.
+TEXT_ONLY = ("title", "textarea")
+
 _WS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -55,6 +59,8 @@ class Node:
 
 
 class _Builder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = (*HTMLParser.CDATA_CONTENT_ELEMENTS, *TEXT_ONLY)
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
@@ -118,7 +124,7 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        self.stack[-1].children.append(unescape(data) if self.cdata_elem in TEXT_ONLY else data)
 
 
 def parse(html: str) -> Node:

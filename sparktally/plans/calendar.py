@@ -66,10 +66,7 @@ def merged_graph(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_event_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges page triples into the triple store and writes the merged store back as a table."""
-    root = store_dir(spark, f"graph/{_key(base_dir)}")
-    current = tables.read_snapshot(spark, root, T.TRIPLE_SCHEMA)
-    merged = T.merge_triples(merged_graph(spark, base_dir), current)
-    path = tables.write_snapshot(merged, root)
+    path = tables.write_snapshot(merged_graph(spark, base_dir), store_dir(spark, f"graph/{_key(base_dir)}"))
     return spark.read.schema(T.TRIPLE_SCHEMA).parquet(path)
 
 

@@ -149,6 +149,17 @@ def readings_late_files(spark: SparkSession, base_dir: str, late_hours: float =
     return per_file.where(F.col("late_rows") > 0)
 
 
+def readings_group_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and standard deviation of the values of every group and recorded day.
+
+    Shows groups whose measurements drift over time. NULL and NaN values and readings without
+    a group are left out; late files count on the day they were recorded.
+    """
+    r = _readings(spark, base_dir).where("group_id is not null and value is not null and not isnan(value)")
+    return r.groupBy("group_id", F.to_date("recorded_at").alias("day")).agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating
 # what the jobs above return; the test suite compares the jobs with them.
 _COUNTED = "value IS NOT NULL AND NOT isnan(value)"
@@ -245,3 +256,8 @@ WITH d AS (SELECT source_file, (epoch_us(loaded_at) - epoch_us(recorded_at)) / 3
 SELECT source_file, count(*)::BIGINT AS rows, count_if(delay > 24.0)::BIGINT AS late_rows, max(delay) AS max_delay_hours
 FROM d GROUP BY 1 HAVING count_if(delay > 24.0) > 0
 """
+
+READINGS_GROUP_DRIFT_SQL = """
+SELECT group_id, recorded_at::DATE AS day, count(*)::BIGINT AS n, avg(value) AS mean, stddev_pop(value) AS stddev
+FROM readings WHERE group_id IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2
+"""

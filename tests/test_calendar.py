@@ -73,6 +73,12 @@ def test_tree_rules():
     assert [H.text(p) for p in ps] == ["one", "two"]
 
 
+def test_markup_in_titles_and_text_areas_is_text():
+    root = H.parse("<title>A &amp; <a href=x>b</a></title><textarea><div class=item><a>no</a></div></textarea><a href=y>yes</a>")
+    assert [H.text(n) for n in H.find([root], "a")] == ["yes"]
+    assert H.text(H.find([root], "title")[0]) == "A & <a href=x>b</a>"
+
+
 def test_anchor_jobs_on_odd_pages(spark):
     rows = C.page_anchors(spark, data_dir("odd")).collect()
     assert rows and all(r.anchor_no >= 1 for r in rows)

@@ -33,6 +33,7 @@ CASES = [
     (R, "readings_reloaded_files"),
     (R, "readings_first_load_summary"),
     (R, "readings_late_files"),
+    (R, "readings_group_drift"),
     (S, "events_value_histogram"),
     (S, "events_value_summary"),
     (S, "events_click_summary"),
@@ -50,7 +51,8 @@ def test_job_matches_sql(spark, sf001, module, name):
 
 
 @pytest.mark.parametrize("name", ["readings_summary_stats", "readings_all_group_summaries", "readings_summary_histogram",
-                                  "readings_reloaded_files", "readings_first_load_summary", "readings_late_files"])
+                                  "readings_reloaded_files", "readings_first_load_summary", "readings_late_files",
+                                  "readings_group_drift"])
 def test_odd_tables(spark, name):
     from conftest import data_dir
     odd = data_dir("odd")
