@@ -188,14 +188,14 @@ def raw_text(node: Node) -> str:
 
 def text(node: Node) -> str:
     """Text content with runs of white space collapsed to one space, trimmed."""
-    return _WS.sub(" ", raw_text(node)).strip()
+    return _WS.sub(" ", raw_text(node)).strip(" ")
 
 
 def texts(nodes) -> str | None:
     """The texts of several elements joined by a space; None when there is no element."""
     if not nodes:
         return None
-    return _WS.sub(" ", " ".join(text(n) for n in nodes)).strip()
+    return _WS.sub(" ", " ".join(text(n) for n in nodes)).strip(" ")
 
 
 def parse_selector(selector: str) -> list[tuple[str | None, tuple]]:

@@ -87,20 +87,19 @@ def graph_rdf_xml_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the store as RDF/XML documents and returns the triples parsed back from them."""
     folder = f"{work_dir(spark, 'graph_rdf_xml_export')}/rdf"
     T.write_rdf_xml(read_table(spark, base_dir, "graph_triples"), folder)
-    return T.read_rdf_xml(spark, folder)
+    return T.read_exported(spark, folder)
 
 
 def pages_rdf_export(pages: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Listing pages (page_id, html) to events, their distinct triples written as RDF/XML.
 
-    Returns the extracted events and the triples parsed back from the documents under
-    ``folder``.
+    Returns the extracted events and the triples read back from ``folder``.
     """
     checkpoint_root(pages.sparkSession)
     # Parsed once: the events feed the documents and are returned for further use.
     events = X.calendar_events(pages.select("page_id", "html")).checkpoint()
     T.write_rdf_xml(T.merge_triples(T.event_triples(events, keep=[])), folder)
-    return events, T.read_rdf_xml(pages.sparkSession, folder)
+    return events, T.read_exported(pages.sparkSession, folder)
 
 
 def calendar_rdf_export(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -118,6 +118,15 @@ def test_rdf_xml_round_trip(spark):
     assert len(back) == 3 and set(back) == set(rows)
 
 
+def test_triples_that_xml_cannot_express_are_exported_too(spark):
+    # Made up for the test: control characters, a non-character and a predicate without an XML name.
+    rows = [("s", T.FOAF_TITLE, text, None) for text in ("a\u000bb", "\u0001", "\ufffe", "plain \U0001f600")] + [("s", "https://example.org/7", "x", None)]
+    folder = f"{work_dir(spark, 'rdf-test')}/rdf"
+    T.write_rdf_xml(spark.createDataFrame(rows, T.TRIPLE_SCHEMA), folder)
+    assert [r.object for r in T.read_rdf_xml(spark, folder).collect()] == ["plain \U0001f600"]
+    assert sorted(map(tuple, T.read_exported(spark, folder).collect()), key=str) == sorted(rows, key=str)
+
+
 @pytest.mark.parametrize("name", ["dedupe_graph_triples", "graph_rdf_xml_export"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_graph_jobs_match_sql(spark, name, scale):
