@@ -14,6 +14,8 @@ import os
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +37,7 @@ SLACK = 0.004
 CACHED = 700_000
 # Stands between parts that are encoded together; a token of its own between spaces.
 MARK = "|"
+LAST_SIMPLE = "\u00ff"
 PRINTABLE = "".join(map(chr, range(32, 127)))
 # Unfinished pieces that one task packs again, about.
 REPACKED = 200_000
@@ -55,7 +58,7 @@ def cuts(tokens: int) -> list[tuple[int, int]]:
 
 
 class Encoder(NamedTuple):
-    """A tokenizer, the same one for lower-case ASCII that needs no normalizing, and the ids of known parts."""
+    """A tokenizer, the same one for lower-case Latin text that needs no normalizing, and the ids of known parts."""
 
     whole: Tokenizer
     plain: Tokenizer
@@ -74,10 +77,17 @@ def load_encoder(definition: str) -> Encoder:
     return Encoder(whole, plain, {})
 
 
+def _simple(part: str) -> bool:
+    """Whether a part has Latin-1 characters only; these have one form and lower-case one by one."""
+    return part.isascii() or max(part) <= LAST_SIMPLE
+
+
 def _stem(part: str) -> str:
-    """What has to be encoded for a part: a full stop or comma after a plain letter is always a token of its own."""
-    stem = part[:-1] if part[-1:] in (".", ",") and part[-2:-1].isascii() and part[-2:-1].isalpha() else part
-    return stem.lower() if stem.isascii() else stem
+    """What has to be encoded for a part besides the punctuation after its last letter, which gives tokens of its own."""
+    stem = part.rstrip(punctuation)
+    if len(stem) < len(part) and (MARK in stem or not stem[-1:].isalpha() or stem[-1] > LAST_SIMPLE):
+        stem = part
+    return stem.lower() if _simple(stem) and MARK not in stem else stem
 
 
 def _encode_together(tokenizer: Tokenizer, parts: list[str], mark: bytes) -> Iterator[bytes]:
@@ -90,30 +100,40 @@ def _encode_together(tokenizer: Tokenizer, parts: list[str], mark: bytes) -> Ite
         start = end + 4
 
 
-def encode_batch(encoder: Encoder, texts: list[str]) -> list[bytes]:
-    """Token ids of every text as little-endian unsigned 32-bit numbers.
-
-    Every distinct part between spaces and line feeds is encoded once and remembered.
-    """
+def _learn(encoder: Encoder, new: set[str]) -> None:
+    """Adds the token ids of ``new`` parts to the known ones."""
     whole, plain, known = encoder
-    split = [t.replace("\n", " ").split(" ") for t in texts]
-    new = set().union(*split).difference(known)
-    if len(known) + 2 * len(new) > CACHED:
-        known.clear()
-        new = set().union(*split)
     stems = {part: _stem(part) for part in new}
-    missing = {*stems.values(), ".", ","}.difference(known)
+    missing = {*stems.values(), *(part[len(stem):] for part, stem in stems.items())}.difference(known)
     alone = [s for s in missing if MARK in s] + [MARK]
     for part, e in zip(alone, whole.encode_batch_fast(alone, add_special_tokens=False), strict=True):
         known[part] = np.array(e.ids, dtype="<u4").tobytes()
-    missing = missing.difference(alone)
-    for tokenizer, together in (plain, [s for s in missing if s.isascii()]), (whole, [s for s in missing if not s.isascii()]):
+    by_kind: tuple[list[str], list[str]] = [], []
+    for s in missing.difference(alone):
+        by_kind[not s or not _simple(s)].append(s)
+    for tokenizer, together in zip((plain, whole), by_kind, strict=True):
         for at in range(0, len(together), 4096):
             some = together[at:at + 4096]
             known.update(zip(some, _encode_together(tokenizer, some, known[MARK]), strict=True))
     for part, stem in stems.items():
         if part not in known:
-            known[part] = known[stem] + (known[part[-1]] if len(stem) < len(part) else b"")
+            known[part] = known[stem] + known[part[len(stem):]]
+
+
+def encode_batch(encoder: Encoder, texts: list[str]) -> list[bytes]:
+    """Token ids of every text as little-endian unsigned 32-bit numbers.
+
+    Every distinct part between spaces and line feeds is encoded once and remembered. When too
+    many are known, the later half is forgotten: frequent parts are met, and stay, among the first.
+    """
+    known = encoder.known
+    split = [t.replace("\n", " ").split(" ") for t in texts]
+    new = set().union(*split).difference(known)
+    if len(known) + 2 * len(new) > CACHED:
+        for part in list(islice(reversed(known), len(known) // 2)):
+            del known[part]
+        new = set().union(*split).difference(known)
+    _learn(encoder, new)
     return [b"".join(map(known.__getitem__, parts)) for parts in split]
 
 
