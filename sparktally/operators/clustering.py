@@ -1,25 +1,28 @@
 """k-means (Lloyd's algorithm) on tables of points, one run per point set.
 
 Points are ``point_id, point_set, features ARRAY<DOUBLE>``; centroids are
-``point_set, cluster, centroid``. The centroids of a set are gathered into one array and
-broadcast, so every point finds its nearest centroid inside its own task: the points are
-never shuffled. Each iteration is one partial aggregation
-per (set, cluster) of count, squared distances and per-dimension sums; only those k rows
-per set reach the driver, which computes the next centroids. The points are persisted
-across iterations and every iteration plans afresh from them, so the plan does not grow.
+``point_set, cluster, centroid``. Every task gets all centroids, so every point finds its
+nearest one where it lies and the points are never shuffled. In an iteration each task adds
+up its own points per cluster with NumPy; the sums of all tasks are added per cluster and
+dimension, and only these totals, which are as large as the centroids, reach the driver. The
+points are persisted across iterations and every iteration plans afresh from them, so the plan
+does not grow.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CENTROIDS = 100_000
-# Beyond this many dimensions the per-cluster sums are computed per position.
-WIDE_DIMENSIONS = 256
+# Distances that a task holds at once.
+DISTANCES = 1 << 20
 HASH_SCALE = float(2 ** 52)
 
 
@@ -64,70 +67,80 @@ def invalid_points(points: DataFrame, dims: DataFrame, id_col: str = "point_id",
     return checked.where(F.col("reason").isNotNull()).select(id_col, set_col, "reason")
 
 
-def _centroid_arrays(centroids: DataFrame, set_col: str) -> DataFrame:
-    rows = centroids.count()
-    if rows > MAX_CENTROIDS:
-        raise ValueError(f"{rows} centroids exceed the broadcast bound of {MAX_CENTROIDS}")
-    arrays = centroids.groupBy(set_col).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("cluster").cast("int").alias("cluster"),
-                                             F.col("centroid").cast("array<double>").alias("centroid")))).alias("_cs"))
-    return F.broadcast(arrays)
-
-
 def assign(points: DataFrame, centroids: DataFrame, set_col: str = "point_set") -> DataFrame:
     """Adds ``cluster`` (nearest centroid, ties to the lower number) and ``dist2``.
 
     A broadcast join to one row of centroids per set and an ``array_min`` over
     (squared distance, cluster) structs: no shuffle of the points.
     """
-    return assign_to_arrays(points, _centroid_arrays(centroids, set_col), set_col)
-
-
-def assign_to_arrays(points: DataFrame, arrays: DataFrame, set_col: str = "point_set") -> DataFrame:
-    """``assign`` given one row per set of (cluster, centroid) structs (``_cs``), broadcast."""
-    joined = points.join(F.broadcast(arrays), set_col)
+    arrays = centroids.groupBy(set_col).agg(
+        F.collect_list(F.struct(F.col("cluster").cast("int").alias("cluster"),
+                                F.col("centroid").cast("array<double>").alias("centroid"))).alias("_cs"))
     cand = F.transform("_cs", lambda c: F.struct(squared_distance(F.col("features"), c["centroid"]).alias("d2"),
                                                  c["cluster"].alias("cluster")))
-    best = F.array_min(cand)
-    return joined.withColumn("_best", best).select(
+    return points.join(F.broadcast(arrays), set_col).withColumn("_best", F.array_min(cand)).select(
         *points.columns, F.col("_best.cluster").alias("cluster"), F.col("_best.d2").alias("dist2"))
 
 
-def centroid_frame(spark, centroids: list[tuple], set_col: str = "point_set") -> DataFrame:
-    """One row per set: its centroids as an array of (cluster, centroid), by cluster."""
-    by_set: dict = {}
-    for s, c, cen in centroids:
-        by_set.setdefault(s, []).append((int(c), [float(x) for x in cen]))
-    rows = [(s, sorted(cs)) for s, cs in by_set.items()]
-    return spark.createDataFrame(rows, f"{set_col} string, _cs array<struct<cluster:int,centroid:array<double>>>")
-
-
-def cluster_sums(assigned: DataFrame, max_dim: int, set_col: str = "point_set") -> DataFrame:
-    """Per (set, cluster): size, variation (sum of dist2) and per-dimension feature sums.
+def nearest_totals(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Per centroid one row: number of points nearest to it, sum of their squared distances, sum of the points.
 
-    One hash aggregation with a partial step per task. Up to ``WIDE_DIMENSIONS`` the sums
-    are one aggregate per dimension (missing dimensions are NULL and ignored); wider
-    vectors are exploded into (position, value) rows and summed per position instead, so
-    the aggregation does not grow with the dimension.
+    Distances are summed from the first dimension to the last, as in ``squared_distance``.
     """
-    if max_dim > WIDE_DIMENSIONS:
-        return _wide_cluster_sums(assigned, set_col)
-    return assigned.groupBy(set_col, "cluster").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.sum("dist2").alias("variation"),
-        F.array(*[F.sum(F.get(F.col("features"), i)) for i in range(max_dim)]).alias("_sums"),
-    )
-
-
-def _wide_cluster_sums(assigned: DataFrame, set_col: str) -> DataFrame:
-    sizes = assigned.groupBy(set_col, "cluster").agg(F.count(F.lit(1)).alias("size"),
-                                                     F.sum("dist2").alias("variation"))
-    per_pos = (assigned.select(set_col, "cluster", F.posexplode("features").alias("_pos", "_x"))
-               .groupBy(set_col, "cluster", "_pos").agg(F.sum("_x").alias("_s")))
-    # One row per (set, cluster) holding one sum per dimension.
-    sums = per_pos.groupBy(set_col, "cluster").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_s"))), lambda p: p["_s"]).alias("_sums"))
-    return sizes.join(sums, [set_col, "cluster"])
+    k = len(centroids)
+    totals, step = np.zeros((k, 2 + centroids.shape[1])), max(1, DISTANCES // k)
+    for at in range(0, len(points), step):
+        columns = points[at:at + step].T
+        dist2 = np.zeros((columns.shape[1], k))
+        for x, c in zip(columns, centroids.T, strict=True):
+            dist2 += (x[:, None] - c) ** 2
+        nearest = np.where(np.isnan(dist2), np.inf, dist2).argmin(axis=1)
+        values = [np.ones(len(nearest)), dist2[np.arange(len(nearest)), nearest], *columns]
+        totals += np.column_stack([np.bincount(nearest, weights=v, minlength=k) for v in values])
+    return totals
+
+
+def cluster_totals(points: DataFrame, centroids: list[tuple], set_col: str = "point_set") -> dict[tuple, list[float]]:
+    """Size, variation (sum of squared distances) and per-dimension sums of every cluster that has points.
+
+    ``centroids`` lists (set, cluster, centroid), clusters in ascending order; ``points`` must be valid.
+    """
+    by_set: dict = {}
+    for s, c, centroid in sorted(centroids, key=lambda r: (str(r[0]), r[1])):
+        by_set.setdefault(s, []).append((c, centroid))
+    shared = points.sparkSession.sparkContext.broadcast(
+        {s: ([c for c, _ in rows], np.array([x for _, x in rows], dtype=float)) for s, rows in by_set.items()})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {s: np.zeros((len(x), 2 + x.shape[1])) for s, (_, x) in shared.value.items()}
+        for batch in batches:
+            for s in pc.unique(batch.column(0)).to_pylist():
+                if s in totals:
+                    flat = batch.column(1).filter(pc.equal(batch.column(0), s)).flatten()
+                    own = shared.value[s][1]
+                    totals[s] += nearest_totals(flat.to_numpy(zero_copy_only=False).reshape(-1, own.shape[1]), own)
+        rows = [(s, c, t) for s, found in totals.items() for c, t in zip(shared.value[s][0], found.tolist(), strict=True) if t[0]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32()),
+             pa.array([r[2] for r in rows], pa.list_(pa.float64()))], names=["point_set", "cluster", "totals"])
+
+    own = points.select(F.col(set_col).cast("string"), F.col("features").cast("array<double>")).mapInArrow(
+        add_up, "point_set string, cluster int, totals array<double>")
+    summed = own.select("point_set", "cluster", F.posexplode("totals").alias("at", "x")).groupBy(
+        "point_set", "cluster", "at").agg(F.sum("x").alias("x"))
+    found: dict = {}
+    for r in sorted(summed.collect()):
+        found.setdefault((r["point_set"], r["cluster"]), []).append(r["x"])
+    return found
+
+
+def _listed(centroids: DataFrame, set_col: str) -> list[tuple]:
+    return [(r[0], int(r[1]), [float(x) for x in r[2]]) for r in centroids.select(set_col, "cluster", "centroid").collect()]
+
+
+def _moved(centroid: list[float], totals: list[float] | None) -> list[float]:
+    """The mean of a cluster's points; an empty cluster keeps its centroid."""
+    return [x / totals[0] for x in totals[2:]] if totals else centroid
 
 
 def cluster_stats(assigned: DataFrame, centroids: DataFrame, set_col: str = "point_set") -> DataFrame:
@@ -141,16 +154,12 @@ def cluster_stats(assigned: DataFrame, centroids: DataFrame, set_col: str = "poi
     return per.join(totals, set_col)
 
 
-def updated_centroids(assigned: DataFrame, centroids: DataFrame, set_col: str = "point_set") -> DataFrame:
-    """Each centroid moved to the mean of its assigned points; an empty cluster keeps its place."""
-    max_dim = centroids.agg(F.max(F.size("centroid"))).first()[0] or 0
-    sums = cluster_sums(assigned, max_dim, set_col)
-    base = centroids.select(set_col, F.col("cluster").cast("int").alias("cluster"),
-                            F.col("centroid").cast("array<double>").alias("centroid"))
-    joined = base.join(sums, [set_col, "cluster"], "left")
-    mean = F.transform(F.slice("_sums", 1, F.size("centroid")), lambda s: s / F.col("size"))
-    return joined.select(set_col, "cluster", F.coalesce("size", F.lit(0).cast("bigint")).alias("size"),
-                         F.when(F.col("size") > 0, mean).otherwise(F.col("centroid")).alias("centroid"))
+def updated_centroids(points: DataFrame, centroids: DataFrame, set_col: str = "point_set") -> DataFrame:
+    """Each centroid moved to the mean of the points nearest to it, with their number; an empty cluster keeps its place."""
+    current = _listed(centroids, set_col)
+    totals = cluster_totals(points, current, set_col)
+    rows = [(s, c, int(totals[s, c][0]) if (s, c) in totals else 0, _moved(x, totals.get((s, c)))) for s, c, x in current]
+    return points.sparkSession.createDataFrame(rows, f"{set_col} string, cluster int, size long, centroid array<double>")
 
 
 def hash_unit(seed: int, key: Column) -> Column:
@@ -211,33 +220,20 @@ def kmeans(points: DataFrame, centroids: DataFrame, iterations: int, set_col: st
     """
     if iterations < 1:
         raise ValueError("iterations must be >= 1")
-    spark = points.sparkSession
-    if centroids.count() > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
-    current = [(r[0], int(r[1]), [float(x) for x in r[2]])
-               for r in centroids.select(set_col, "cluster", "centroid").collect()]
-    max_dim = max((len(c[2]) for c in current), default=0)
+    current = _listed(centroids, set_col)
     data = points.select(set_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
     result = KMeansResult()
     try:
         for j in range(iterations):
-            # The k centroid rows are held by the driver; they go out as one small local table.
-            assigned = assign_to_arrays(data, centroid_frame(spark, current, set_col), set_col)
-            rows = cluster_sums(assigned, max_dim, set_col).collect()
-            stats = {(r[set_col], r["cluster"]): r for r in rows}
-            nxt = []
+            found = cluster_totals(data, current, set_col)
             totals: dict = {}
-            sizes: dict = {}
-            for s, c, cen in current:
-                r = stats.get((s, c))
-                size = r["size"] if r else 0
-                var = r["variation"] if r else 0.0
-                totals[s] = totals.get(s, 0.0) + var
-                sizes[(s, c)] = (size, var)
-                nxt.append((s, c, [r["_sums"][i] / size for i in range(len(cen))] if size else cen))
+            result.last_sizes = {}
+            for s, c, _ in current:
+                size, variation = found.get((s, c), (0, 0.0))[:2]
+                totals[s] = totals.get(s, 0.0) + variation
+                result.last_sizes[s, c] = int(size), variation
             result.history.append({"iteration": j, "totals": totals})
-            result.used, current = current, nxt
-            result.last_sizes = sizes
+            result.used, current = current, [(s, c, _moved(x, found.get((s, c)))) for s, c, x in current]
         result.final = current
     finally:
         data.unpersist()

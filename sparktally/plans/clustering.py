@@ -52,7 +52,7 @@ def cluster_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def update_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     """One update step: each seed centroid moved to the mean of the points nearest to it."""
     valid, seeds = _valid(spark, base_dir)
-    return km.updated_centroids(km.assign(valid, seeds), seeds).select("point_set", "cluster", "size", "centroid")
+    return km.updated_centroids(valid, seeds).select("point_set", "cluster", "size", "centroid")
 
 
 def _run(spark: SparkSession, base_dir: str, iterations: int = ITERATIONS):

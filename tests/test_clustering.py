@@ -129,21 +129,42 @@ def test_sampling_needs_enough_points(spark):
     assert sorted(r.point_id for r in km.sample_points(pts, k4).collect()) == [0, 1, 2, 3]
 
 
-def test_wide_sums_equal_narrow_sums(spark, monkeypatch):
-    from sparktally.operators import clustering as ops
-    rows = [("a", [float(i % 5), float(i % 3), float(i)]) for i in range(30)] + [("b", [1.0, 2.0])] * 4
-    pts = spark.createDataFrame(rows, "point_set string, features array<double>")
-    cents = spark.createDataFrame([("a", 0, [0.0, 0.0, 0.0]), ("a", 1, [4.0, 2.0, 20.0]), ("b", 0, [0.0, 0.0])],
-                                  "point_set string, cluster int, centroid array<double>")
-    assigned = ops.assign(pts, cents)
-
-    def sums():
-        return {(r.point_set, r.cluster): (r.size, round(r.variation, 9), [round(x, 9) for x in r._sums[:3] if x is not None])
-                for r in ops.cluster_sums(assigned, 3).collect()}
-
-    narrow = sums()
-    monkeypatch.setattr(ops, "WIDE_DIMENSIONS", 1)
-    assert sums() == narrow
+@pytest.mark.parametrize("dim", [3, 300])
+def test_totals_of_any_width_equal_numpy(spark, monkeypatch, dim):
+    monkeypatch.setattr(km, "DISTANCES", 8)
+    x = np.random.default_rng(dim).normal(size=(90, dim))
+    pts = spark.createDataFrame([("a", p.tolist()) for p in x] + [("b", [1.0, 2.0])] * 4 + [("c", [1.0])],
+                                "point_set string, features array<double>").repartition(5)
+    found = km.cluster_totals(pts, [*[("a", c, x[c].tolist()) for c in range(4)], ("b", 0, [1.0, 0.0]), ("b", 1, [50.0, 0.0])])
+    assert found.pop(("b", 0)) == [4.0, 16.0, 4.0, 8.0]
+    d2 = ((x[:, None, :] - x[None, :4, :]) ** 2).sum(axis=2)
+    nearest = d2.argmin(axis=1)
+    assert sorted(found) == [("a", c) for c in range(4)]
+    for c in range(4):
+        own = nearest == c
+        assert np.allclose(found["a", c], [own.sum(), d2[own, c].sum(), *x[own].sum(axis=0)])
+
+
+def test_sampled_init_matches_numpy(spark, sf001):
+    got = {(r.point_set, r.cluster): r for r in C.kmeans_sampled_init(spark, sf001).collect()}
+    for s, (ids, x, cents) in _valid_sets(sf001).items():
+        order = sorted(range(len(ids)), key=lambda i: (hashlib.md5(f"42:{ids[i]}".encode()).hexdigest(), ids[i]))[:len(cents)]
+        totals, _, sizes, final = _numpy_kmeans(x, x[order], C.ITERATIONS)
+        for c, i in enumerate(order):
+            row = got.pop((s, c))
+            assert (row.init_point_id, row.size) == (ids[i], sizes[c])
+            assert np.allclose(row.centroid, final[c]) and np.allclose(row.trace, totals)
+    assert not got
+
+
+def test_blobs_benchmark_matches_numpy(spark, sf001):
+    ids, x, _ = _valid_sets(sf001)["blobs2d"]
+    order = sorted(range(len(ids)), key=lambda i: (hashlib.md5(f"42:{ids[i]}".encode()).hexdigest(), ids[i]))[:3]
+    totals = _numpy_kmeans(x, x[order], C.ITERATIONS)[0]
+    got = sorted(C.kmeans_blobs_benchmark(spark, sf001).collect())
+    assert [r.iteration for r in got] == list(range(C.ITERATIONS))
+    assert np.allclose([r.total_variation for r in got], totals)
+    assert np.allclose(np.cumsum([r.delta_variation for r in got]), totals)
 
 
 def test_embeddings_known_answer(spark):
