@@ -86,12 +86,14 @@ def test_anchor_jobs_on_odd_pages(spark):
     assert nav.count() == 1413
 
 
-def test_pages_without_events(spark):
-    pages = spark.createDataFrame([(1, page(item())), (2, "<html><ul class='feed-list'></ul></html>"),
-                                   (3, "<script><ul class='feed-list'><li><div class='item'></div></li></ul></script>")],
-                                  "page_id long, html string")
-    with_items = X.extract_calendar_items(pages).select("page_id").distinct()
-    assert sorted(r.page_id for r in pages.join(with_items, "page_id", "left_anti").collect()) == [2, 3]
+def test_pages_without_events(spark, tmp_path):
+    day = datetime.datetime(2020, 1, 1)
+    htmls = [page(item()), "<html><ul class='feed-list'></ul></html>",
+             "<script><ul class='feed-list'><li><div class='item'></div></li></ul></script>"]
+    spark.createDataFrame([(i, f"u{i}", day, h) for i, h in enumerate(htmls, 1)],
+                          "page_id long, url string, fetched_at timestamp, html string").write.parquet(f"{tmp_path}/calendar_pages.parquet")
+    found = C.calendar_pages_without_events(spark, str(tmp_path))
+    assert sorted((r.page_id, r.url) for r in found.collect()) == [(2, "u2"), (3, "u3")]
 
 
 def test_event_triples(spark):

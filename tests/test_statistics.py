@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +126,24 @@ def test_exact_median_of_infinite_tied_and_widely_spread_values(spark):
     assert {r.g: r.median for r in exact_median(df, "v", ["g"]).collect()} == {1: 1.0, 2: 2.0, 3: 1.0, 4: inf}
 
 
+def test_approximate_medians_and_deciles_stay_within_their_rank_error(spark, sf001):
+    readings = pq.read_table(f"{sf001}/readings.parquet", columns=["group_id", "value"]).to_pylist()
+    values = [r for r in readings if r["value"] is not None and not math.isnan(r["value"])]
+
+    def off(found, level, own):
+        """How far the rank of ``found`` among ``own`` values is from ``level``, as a share of their number."""
+        low, high = sum(v < found for v in own) / len(own), sum(v <= found for v in own) / len(own)
+        return max(low - level, level - high, 0.0)
+
+    medians = {r[0]: r["median"] for r in R.approx_group_medians(spark, sf001).collect()}
+    for g in {r["group_id"] for r in values} - {None}:
+        own = [r["value"] for r in values if r["group_id"] == g]
+        assert off(medians[g], 0.5, own) <= 0.01 + 1 / len(own)
+    deciles = [tuple(r) for r in R.approx_value_quantiles(spark, sf001).collect()]
+    assert sorted(d[0] for d in deciles) == [i / 10 for i in range(1, 10)]
+    assert all(off(value, level, [r["value"] for r in values]) <= 0.001 + 1 / len(values) for level, value in deciles)
+
+
 def test_exact_median_empty(spark):
     df = spark.createDataFrame([(None,)], "v double")
     row = exact_median(df, "v").collect()
