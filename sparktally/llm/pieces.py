@@ -1,14 +1,23 @@
 """SentencePiece encoding and decoding with an Aho-Corasick automaton.
 
-One pass over a text visits the end of every piece that occurs in it; following the
-automaton's output links relaxes the best score at each position, and the best path is read
-backwards. Where no piece contains the end of one word and the start of the next, words are
-independent: each distinct word is then segmented once per Python worker.
+One pass over a text visits the end of every piece that occurs in it, the longest first. Each
+position keeps the last piece of the text up to there, and the ids are read backwards.
+
+- Unigram models take the path with the highest total score.
+- BPE models join the neighbours with the best score first. A text's pieces are those of BPE
+  exactly when every two neighbours are what BPE makes of the two alone, so one piece fits at
+  each position: the one that stays whole after the last piece before it.
+
+Where no piece contains the end of one word and the start of the next, words are independent:
+each distinct word is then segmented once per Python worker. Texts are taken as they are, as
+by models with the identity normalization.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -17,15 +26,21 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 # Added to the lowest piece score for a character that no piece covers.
 UNKNOWN_PENALTY = 10.0
 CACHED = 1_000_000
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
 class Pieces(NamedTuple):
-    """Vocabulary of a model: texts by id, the automaton, byte pieces and the unknown id."""
+    """Vocabulary of a model: texts by id, the automaton, byte pieces and the unknown id.
+
+    BPE models also have the ``scores`` of their pieces, and ``fits`` remembers which piece
+    can follow which.
+    """
 
     texts: list[str]
     automaton: ahocorasick.Automaton
@@ -34,11 +49,15 @@ class Pieces(NamedTuple):
     unknown: int
     unknown_score: float
     separable: bool
+    scores: dict[str, float] | None
+    fits: dict[tuple[str, str], bool]
 
 
 def load_pieces(model: bytes) -> Pieces:
     """Reads the vocabulary and scores of a serialized model."""
     p = sentencepiece.SentencePieceProcessor(model_proto=model)
+    trainer = sentencepiece_model_pb2.ModelProto.FromString(model).trainer_spec
+    is_bpe = trainer.model_type == trainer.BPE
     texts = [p.id_to_piece(i) for i in range(p.get_piece_size())]
     normal = [i for i in range(len(texts)) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i))]
     automaton = ahocorasick.Automaton()
@@ -49,11 +68,43 @@ def load_pieces(model: bytes) -> Pieces:
     return Pieces(texts, automaton, frozenset(texts[i] for i in normal if len(texts[i]) == 1),
                   [byte_of[f"<0x{b:02X}>"] for b in range(256)] if byte_of else [], p.unk_id(),
                   min((p.get_score(i) for i in normal), default=0.0) - UNKNOWN_PENALTY,
-                  not any(SPACE in texts[i].lstrip(SPACE) for i in normal))
-
-
-def segment(pieces: Pieces, text: str) -> list[int]:
-    """Ids of the pieces with the highest total score; of equal paths, the one with the longer last piece."""
+                  not any(SPACE in texts[i].lstrip(SPACE) for i in normal),
+                  {texts[i]: p.get_score(i) for i in normal} if is_bpe else None, {})
+
+
+def merge(scores: dict[str, float], text: str) -> list[str]:
+    """Joins the neighbours whose union has the best score, the leftmost of equals, until no union is a piece."""
+    parts = list(text)
+    while True:
+        unions = [scores.get(a + b, -np.inf) for a, b in pairwise(parts)]
+        best = max(unions, default=-np.inf)
+        if best == -np.inf:
+            return parts
+        i = unions.index(best)
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+
+
+def merged_path(pieces: Pieces, text: str) -> list[tuple[int, int]]:
+    """Start and id of the last piece of every beginning of the text, by the order of merges."""
+    texts, fits = pieces.texts, pieces.fits
+    # A character that no piece covers stands for itself.
+    last, back, done = ["", *text], [(i - 1, -1) for i in range(len(text) + 1)], -1
+    for end, (size, piece, _) in pieces.automaton.iter(text):
+        if end == done:
+            continue
+        pair = last[end + 1 - size], texts[piece]
+        fit = fits.get(pair)
+        if fit is None:
+            if len(fits) >= CACHED:
+                fits.clear()
+            fit = fits[pair] = merge(pieces.scores, pair[0] + pair[1])[-1] == pair[1]
+        if fit:
+            last[end + 1], back[end + 1], done = pair[1], (end + 1 - size, piece), end
+    return back
+
+
+def best_path(pieces: Pieces, text: str) -> list[tuple[int, int]]:
+    """Start and id of the last piece of every beginning of the text, by the highest total score."""
     best, back, at = [0.0] + [-np.inf] * len(text), [(0, -1)] * (len(text) + 1), 0
 
     def settle(end: int) -> None:
@@ -70,6 +121,12 @@ def segment(pieces: Pieces, text: str) -> list[int]:
         if total > best[end + 1]:
             best[end + 1], back[end + 1] = total, (end + 1 - size, piece)
     settle(len(text))
+    return back
+
+
+def segment(pieces: Pieces, text: str) -> list[int]:
+    """Ids of a text in which spaces are already marked."""
+    back = best_path(pieces, text) if pieces.scores is None else merged_path(pieces, text)
     ids, end = [], len(text)
     while end:
         start, piece = back[end]
@@ -77,7 +134,7 @@ def segment(pieces: Pieces, text: str) -> list[int]:
             ids.append(piece)
         elif pieces.byte_ids:
             ids += [pieces.byte_ids[b] for b in reversed(text[start:end].encode("utf-8", "surrogatepass"))]
-        else:
+        elif not ids or ids[-1] != pieces.unknown:  # a run of unknown characters is one piece
             ids.append(pieces.unknown)
         end = start
     return ids[::-1]
@@ -88,17 +145,15 @@ def encode(pieces: Pieces, text: str | None, known: dict[str, bytes]) -> bytes:
     if not text:
         return b""
     marked = SPACE + text.replace(" ", SPACE)
-    # Runs of spaces belong together, so a text that has them is cut only before single ones.
-    words = marked.split(SPACE)[1:] if pieces.separable and SPACE * 2 not in marked and marked[-1] != SPACE else None
-    if words is None:
+    if not pieces.separable:
         return np.array(segment(pieces, marked), dtype=np.int32).tobytes()
     out = []
-    for w in words:
+    for w in WORD.findall(marked):
         ids = known.get(w)
         if ids is None:
             if len(known) >= CACHED:
                 known.clear()
-            ids = known[w] = np.array(segment(pieces, SPACE + w), dtype=np.int32).tobytes()
+            ids = known[w] = np.array(segment(pieces, w), dtype=np.int32).tobytes()
         out.append(ids)
     return b"".join(out)
 

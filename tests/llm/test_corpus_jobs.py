@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import math
 import os
 import random
@@ -177,18 +178,33 @@ def test_chat_examples_hold_one_trainable_reply_each(spark):
     assert back[1].replies == ["a <|im_end|>\n<\\|", "b"] and back[2].replies == []
 
 
-def test_pieces_have_the_best_total_score_and_decode(spark):
-    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
-        model = f.read()
-    known, scores = pieces.load_pieces(model), sentencepiece.SentencePieceProcessor(model_proto=model)
-    normal = {t: scores.get_score(i) for i, t in enumerate(known.texts) if not (scores.is_control(i) or scores.is_unknown(i) or scores.is_byte(i))}
-    for text in ["▁the▁nterested▁other", "▁thershend,▁whin", "▁Straße▁über"]:
-        best = [0.0] + [-math.inf] * len(text)
-        for end in range(1, len(text) + 1):
-            best[end] = max(best[s] + normal[text[s:end]] for s in range(end) if text[s:end] in normal)
-        assert sum(scores.get_score(i) for i in pieces.segment(known, text)) == best[-1]
-    found = rows(pieces.encode_documents(documents(spark, ODD), tokenizer_file("piece_bpe_32k.model")))
-    assert all(r.restored for r in found.values()) and found[0].ids == []
+def mixed_texts():
+    """Made-up words, runs of spaces, and characters that few vocabularies have."""
+    rng = random.Random(5)
+    parts = [*VOCABULARY, "language", "des", "thershend", "Straße", "nterested", " ", " ", " ", "   ", " " * 37, "\n", "\t", "12", ".", "ﬁ", "漢字", "𠀀", "\x00", "e\u0301", pieces.SPACE]
+    return ["".join(rng.choices(parts, k=rng.randrange(1, 60))) for _ in range(400)]
+
+
+def test_ids_equal_those_of_sentencepiece(spark):
+    path = tokenizer_file("piece_bpe_32k.model")
+    reference = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [*ODD, "the language of des mots", *mixed_texts()]
+    found = rows(pieces.encode_documents(documents(spark, texts), path))
+    assert [found[i].ids for i in range(len(texts))] == [reference.encode(t or "") for t in texts]
+    assert all(found[i].restored for i, t in enumerate(texts) if pieces.SPACE not in (t or "")) and found[0].ids == []
+
+
+@pytest.mark.parametrize("kind", ["unigram", "bpe"])
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_ids_of_other_models_equal_those_of_sentencepiece(kind, byte_fallback):
+    written = io.BytesIO()
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter([prose(i, 40) for i in range(200)]), model_writer=written, model_type=kind, vocab_size=500, minloglevel=2,
+        byte_fallback=byte_fallback, normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False)
+    known = pieces.load_pieces(written.getvalue())
+    reference = sentencepiece.SentencePieceProcessor(model_proto=written.getvalue())
+    for text in mixed_texts():
+        assert np.frombuffer(pieces.encode(known, text, {}), np.int32).tolist() == reference.encode(text)
 
 
 def test_toxicity_ranks_held_out_documents(spark):
