@@ -71,5 +71,5 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
 
 
 def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stupid-backoff log score of every document under the corpus's word pairs."""
+    """Stupid-backoff log score of every document under the corpus's runs of up to three words."""
     return language_model.language_model_scores(read_table(spark, base_dir, "documents"))

@@ -1,8 +1,9 @@
 """Stupid-backoff scores of documents from the corpus's own n-gram counts.
 
-A word's score given the word before it is ``c(before, word) / c(before)`` when the pair
-occurs at least ``MIN_PAIRS`` times in the corpus, and ``BACKOFF * c(word) / words`` otherwise,
-so a document cannot vouch for a pair that only it contains.
+A word's score given the words before it is ``c(before, word) / c(before)`` when that n-gram
+occurs at least ``MIN_COUNT`` times in the corpus. Otherwise it is ``BACKOFF`` times the score
+given one word less, down to ``c(word) / words``, so a document cannot vouch for an n-gram that
+it alone contains once. Where a text has fewer words before, the longer n-grams count as not found.
 
 1. Documents are dealt into blocks of about ``BLOCK_BYTES`` by a hash of id and text.
 2. Every block lists its distinct n-grams with their counts, cut by ranges of their hash.
@@ -23,30 +24,42 @@ from pyspark.sql import functions as F
 from sparktally.llm.shingles import window_hashes
 
 BACKOFF = 0.4
-MIN_PAIRS = 2
-# Text of one block; its n-grams and their sorted order take about twelve times as much memory.
+MIN_COUNT = 2
+# Text of one block; its n-grams and their sorted order take about twenty times as much memory.
 BLOCK_BYTES = 16 << 20
 # Stands for every word of the corpus in the count table; sorts before all hashes.
 ALL_WORDS = np.zeros(1, dtype=np.uint64)
 
 
-def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and then of all pairs of words, in text order, and the words of each text."""
-    words, pairs = [ALL_WORDS[:0]], []
+def _ngrams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, then of all pairs and so on up to ``order`` words, in text order, and the words of each text."""
+    found, sizes = [[ALL_WORDS[:0]] for _ in range(order)], []
     for text in texts:
         data = (text.as_py() or "").lower().encode("utf-8", "surrogatepass")
-        words.append(window_hashes(data, 1))
-        if len(words[-1]) > 1:
-            pairs.append(window_hashes(data, 2))
-    return np.concatenate(words + pairs), np.array([len(w) for w in words[1:]], dtype=np.int64)
+        found[0].append(window_hashes(data, 1))
+        sizes.append(len(found[0][-1]))
+        for n in range(2, min(order, sizes[-1]) + 1):
+            found[n - 1].append(window_hashes(data, n))
+    return np.concatenate([h for hashes in found for h in hashes]), np.array(sizes, dtype=np.int64)
 
 
-def _list_ngrams(ranges: int):
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, with bytes of the same place together: the high ones are mostly equal."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
+    """The numbers of every row."""
+    read = [pa.input_stream(pa.py_buffer(row), compression="zstd").read() for row in column.to_pylist()]
+    return [np.ascontiguousarray(np.frombuffer(r, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel() for r in read]
+
+
+def _list_ngrams(ranges: int, order: int):
     """Lists a block's distinct n-grams with their counts, one row for each range of hashes."""
     starts = np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
 
     def count(group: pa.Table) -> pa.Table:
-        ngrams, sizes = _ngrams(group["text"])
+        ngrams, sizes = _ngrams(group["text"], order)
         distinct, counts = np.unique(ngrams, return_counts=True)
         distinct, counts = np.concatenate([ALL_WORDS, distinct]), np.concatenate([[sizes.sum()], counts]).astype(np.uint32)
         cuts = [0, *np.searchsorted(distinct, starts).tolist(), len(distinct)]
@@ -54,48 +67,56 @@ def _list_ngrams(ranges: int):
         return pa.table({
             "part": pa.array([i for i, _, _ in filled], pa.int64()),
             "block": pa.array([group["block"][0].as_py()] * len(filled), pa.int64()),
-            "ngrams": pa.array([distinct[a:b].tobytes() for _, a, b in filled], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for _, a, b in filled], pa.binary())})
+            "ngrams": pa.array([_pack(np.diff(distinct[a:b], prepend=ALL_WORDS)) for _, a, b in filled], pa.binary()),
+            "counts": pa.array([_pack(counts[a:b]) for _, a, b in filled], pa.binary())})
 
     return count
 
 
 def _sum_counts(group: pa.Table) -> pa.Table:
     """Replaces every block's own counts by those of the whole corpus (32-bit floats, exact up to 16 million)."""
-    ngrams = np.frombuffer(b"".join(group["ngrams"].to_pylist()), dtype=np.uint64)
-    counts = np.frombuffer(b"".join(group["counts"].to_pylist()), dtype=np.uint32)
-    _, place = np.unique(ngrams, return_inverse=True)
-    totals = np.bincount(place, weights=counts).astype(np.float32)[place].tobytes()
-    ends = np.cumsum([len(n) // 2 for n in group["ngrams"].to_pylist()]).tolist()
-    return pa.table({"part": group["part"], "block": group["block"],
-                     "totals": pa.array([totals[a:b] for a, b in zip([0, *ends], ends, strict=False)], pa.binary())})
+    ngrams = [np.cumsum(gaps, dtype=np.uint64) for gaps in _unpack(group["ngrams"], np.uint64)]
+    _, place = np.unique(np.concatenate(ngrams), return_inverse=True)
+    totals = np.bincount(place, weights=np.concatenate(_unpack(group["counts"], np.uint32))).astype(np.float32)[place]
+    of_block = np.split(totals, np.cumsum([len(n) for n in ngrams])[:-1])
+    return pa.table({"part": group["part"], "block": group["block"], "totals": pa.array([_pack(t) for t in of_block], pa.binary())})
 
 
-def _score(docs: pa.Table, sums: pa.Table) -> pa.Table:
+def _score(order: int):
     """Scores the documents of a block with the corpus counts of its n-grams."""
-    ngrams, sizes = _ngrams(docs["text"])
-    totals = np.frombuffer(b"".join(sums.sort_by("part")["totals"].to_pylist()), dtype=np.float32).astype(np.float64)
-    counts = totals[1:][np.unique(ngrams, return_inverse=True)[1]]
-    words, pairs = np.split(counts, [sizes.sum()])
-    scores = np.log(words) + np.log(BACKOFF / max(totals[0], 1.0))
-    follows = np.ones(len(words), dtype=bool)
-    follows[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
-    second, known = np.flatnonzero(follows), pairs >= MIN_PAIRS
-    scores[second[known]] = np.log(pairs[known]) - np.log(words[second[known] - 1])
-    of_text = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=scores, minlength=len(sizes))
-    return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(sizes), "log_score": pa.array(of_text, pa.float64())})
-
-
-def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+
+    def score(docs: pa.Table, sums: pa.Table) -> pa.Table:
+        ngrams, sizes = _ngrams(docs["text"], order)
+        totals = np.concatenate(_unpack(sums.sort_by("part")["totals"], np.float32)).astype(np.float64)
+        counts = totals[1:][np.unique(ngrams, return_inverse=True)[1]]
+        before = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        shorter, counts = np.split(counts, [len(before)])
+        scores = np.log(shorter) - np.log(max(totals[0], 1.0)) + (order - 1) * np.log(BACKOFF)
+        for n in range(2, order + 1):
+            # Counts of the n-grams that end at each word.
+            ends, longer = np.flatnonzero(before >= n - 1), np.zeros(len(before))
+            longer[ends], counts = np.split(counts, [len(ends)])
+            known = np.flatnonzero(longer >= MIN_COUNT)
+            scores[known] = np.log(longer[known]) - np.log(shorter[known - 1]) + (order - n) * np.log(BACKOFF)
+            shorter = longer
+        of_text = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=scores, minlength=len(sizes))
+        return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(sizes), "log_score": pa.array(of_text, pa.float64())})
+
+    return score
+
+
+def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES,
+                          order: int = 3) -> DataFrame:
     """``doc_id, n_words, log_score`` for every row of ``docs``: the sum of its words' log scores.
 
-    Words are the runs between ASCII white space, compared in lower case. A document's first
-    word has no word before it and is scored by its own frequency. Null and empty texts have no
+    ``order`` is the number of words in the longest n-grams. Words are the runs between ASCII
+    white space, compared in lower case. A document's first word has no word before it and is
+    scored by its own frequency. Null and empty texts have no
     words and a score of 0. Rows that repeat an id, or have none, are scored separately.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     blocks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    lists = dealt.groupBy("block").applyInArrow(_list_ngrams(blocks), "part long, block long, ngrams binary, counts binary")
+    lists = dealt.groupBy("block").applyInArrow(_list_ngrams(blocks, order), "part long, block long, ngrams binary, counts binary")
     sums = lists.groupBy("part").applyInArrow(_sum_counts, "part long, block long, totals binary")
-    return dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(_score, "doc_id long, n_words long, log_score double")
+    return dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(_score(order), "doc_id long, n_words long, log_score double")

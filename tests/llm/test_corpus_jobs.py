@@ -223,14 +223,22 @@ def test_toxicity_ranks_held_out_documents(spark):
     assert toxicity.score(toxicity.fit([], np.zeros(0), np.zeros(0)), "x") == 0.5
 
 
-def test_language_model_scores_equal_a_direct_count(spark):
-    texts = ["a b a b c", "a b d", "e", None, ""]
-    found = rows(language_model.language_model_scores(documents(spark, texts), block_bytes=8))
+@pytest.mark.parametrize("order", [None, 1, 2, 3, 4])
+def test_language_model_scores_equal_a_direct_count(spark, order):
+    texts = ["a b a b c", "a b d", "e", None, "", "x a b a b c a b", "a b"]
+    found = rows(language_model.language_model_scores(documents(spark, texts), block_bytes=8, **({"order": order} if order else {})))
     split = [(t or "").split() for t in texts]
-    one = Counter(w for s in split for w in s)
-    two = Counter(p for s in split for p in zip(s, s[1:]))
+    counts = Counter(tuple(s[i:i + n]) for s in split for n in range(1, 5) for i in range(len(s) - n + 1))
+
+    def score(words, n):
+        if n == 1:
+            return counts[words[-1:]] / sum(map(len, split))
+        if len(words) >= n and counts[words[-n:]] >= 2:
+            return counts[words[-n:]] / counts[words[-n:-1]]
+        return 0.4 * score(words, n - 1)
+
     for i, s in enumerate(split):
-        expected = sum(math.log(two[u, w] / one[u]) if two[u, w] >= 2 else math.log(0.4 * one[w] / one.total()) for u, w in zip([None, *s], s))
+        expected = sum(math.log(score(tuple(s[:k + 1]), order or 3)) for k in range(len(s)))
         assert found[i].log_score == pytest.approx(expected) and found[i].n_words == len(s)
 
 
