@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm import exact_dedup, language_model, near_dedup, packing, personal_data, pieces, quality, token_counts, toxicity
+from sparktally.llm import exact_dedup, language_model, near_dedup, packing, personal_data, pieces, quality, quality_model, resampling, token_counts, toxicity
 from sparktally.session import read_table
 
 
@@ -73,3 +73,18 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
 def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stupid-backoff log score of every document under the corpus's runs of up to three words."""
     return language_model.language_model_scores(read_table(spark, base_dir, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, base_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Quality score of every document, from a network that never sees a held-out fifth of the labels."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    vectors = quality_model.word_vectors(docs)
+    net = quality_model.train(docs, read_table(spark, base_dir, "labels").where(~held_out), vectors)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality(docs, F.col("text"), vectors, net).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn by their likeness to the benchmark's texts."""
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
