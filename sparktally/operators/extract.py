@@ -1,91 +1,26 @@
-"""Record extraction from tables of HTML pages.
-
-Parsing HTML is the one step that needs Python: each task parses its own pages with the
-tree builder in ``sparktally.functions.html`` inside ``mapInArrow`` (Arrow batches, no
-per-row serialisation) and emits one row per extracted item. Only the page id and the
-HTML column are sent to Python; typing, timestamps and everything after happen in Spark.
-"""
+"""Calendar events and hyperlinks from tables of HTML pages, as selectors over their elements."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.functions import html as H
-from sparktally.session import spread
-
-ITEM_SCHEMA = ("page_id bigint, item_no int, link string, title string, description string, event_type string, "
-               "day string, month string, year string, time_text string")
-ANCHOR_SCHEMA = "page_id bigint, anchor_no int, href string, text string"
-MIDDLE = ("middle-col", "desc", "hidden-xs")
-LEFT = ("left-col", "calendar")
-
-
-def _map_pages(pages: DataFrame, id_col: str, html_col: str, per_page: Callable, schema: str) -> DataFrame:
-    names = [f.split()[0] for f in schema.split(", ")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = {n: [] for n in names}
-            for pid, doc in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for row in per_page(pid, doc):
-                    for n, v in zip(names, row):
-                        cols[n].append(v)
-            yield pa.RecordBatch.from_pydict(cols, schema=_arrow_schema(schema))
-
-    # Parsing is the costly step, so pages are spread over all cores when stored in few files.
-    return spread(pages.select(F.col(id_col).cast("bigint"), F.col(html_col)), id_col).mapInArrow(run, schema)
-
-
-def _arrow_schema(schema: str) -> pa.Schema:
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    return pa.schema([(f.split()[0], kinds[f.split()[1]]) for f in schema.split(", ")])
-
-
-def calendar_items(page_id: int, doc: str) -> list[tuple]:
-    """Rows of the listing items of one page (see ``extract_calendar_items``)."""
-    root = H.parse(doc)
-    rows = []
-    item_no = 0
-    for node in H.descendants(root):
-        if not node.has("div", ("item",)):
-            continue
-        li = H.has_ancestor(node, lambda p: p.tag == "li" and H.has_ancestor(p, lambda q: "feed-list" in q.classes))
-        if li is None:
-            continue
-        item_no += 1
-        divs = H.find([node], "div")
-        middle = [d for d in divs if d.has("div", MIDDLE)]
-        left = [d for d in divs if d.has("div", LEFT)]
-        anchors = H.find(middle, "a") if middle else []
-        link = anchors[0].attrs.get("href") if anchors else None
-        titles = [a for a in anchors if "title" in a.classes]
-        metas = H.find(middle, "span", ("meta",)) if middle else []
-        spans = H.find(left, "span") if left else []
-
-        def part(cls: str):
-            return H.texts([s for s in spans if cls in s.classes])
-
-        rows.append((page_id, item_no, link, H.texts(titles), H.texts(H.find(divs, "span", ("desc",))),
-                     H.text(metas[0]) if metas else None, part("day"), part("month"), part("year"),
-                     H.text(metas[1]) if len(metas) > 1 else None))
-    return rows
-
-
-def extract_calendar_items(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """Listing items (``div.item`` under an ``li`` inside a ``.feed-list``) as raw fields.
-
-    Per item, numbered from 1 in document order: link (href of the first anchor in the
-    item's ``div.middle-col.desc.hidden-xs``), title (its ``a.title`` text), description
-    (``span.desc`` texts in the item's divs), event_type (first ``span.meta``), the day,
-    month and year spans of ``div.left-col.calendar`` and the second ``span.meta``'s text.
-    """
-    return _map_pages(pages, id_col, html_col, calendar_items, ITEM_SCHEMA)
-
-
+from sparktally.operators.elements import extract_records
+
+# Listing items and where their fields stand.
+CALENDAR_ITEM = ".feed-list li div.item"
+CALENDAR_FIELDS = {
+    "link": ("div.middle-col.desc.hidden-xs a", "attr:href"),
+    "title": ("div.middle-col.desc.hidden-xs a.title", "text"),
+    "description": ("div span.desc", "text"),
+    "event_type": ("div.middle-col.desc.hidden-xs span.meta", "text:0"),
+    "day": ("div.left-col.calendar span.day", "text"),
+    "month": ("div.left-col.calendar span.month", "text"),
+    "year": ("div.left-col.calendar span.year", "text"),
+    "time_text": ("div.middle-col.desc.hidden-xs span.meta", "text:1"),
+}
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
@@ -106,77 +41,13 @@ def event_timestamp(year: Column, month: Column, day: Column, time_text: Column)
     return F.when(ok & month_no.isNotNull(), ts)
 
 
-def calendar_events(pages: DataFrame) -> DataFrame:
-    """Typed events ``page_id, item_no, link, title, description, event_type, starts_at``."""
-    items = extract_calendar_items(pages)
-    return items.select("page_id", "item_no", "link", "title", "description", "event_type",
-                        event_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("time_text"))
-                        .alias("starts_at"))
-
-
-def _field_value(matches: list, how: str) -> str | None:
-    """One field from its matched elements: 'text' (all texts joined), 'text:N' (the Nth,
-    from 0), 'attr:NAME' (attribute of the first) or 'attr:NAME:N'."""
-    kind, _, rest = how.partition(":")
-    if kind == "text":
-        if not rest:
-            return H.texts(matches)
-        n = int(rest)
-        return H.text(matches[n]) if len(matches) > n else None
-    if kind == "attr":
-        name, _, nth = rest.partition(":")
-        n = int(nth or 0)
-        return matches[n].attrs.get(name) if len(matches) > n else None
-    raise ValueError(f"unknown field kind {how!r}")
-
-
-def extract_records(pages: DataFrame, item: str, fields: dict[str, tuple[str, str]], id_col: str = "page_id",
-                    html_col: str = "html") -> DataFrame:
-    """One row per element matching the ``item`` selector, numbered from 1 per page.
-
-    ``fields`` maps an output name to (selector relative to the item, how); see
-    ``_field_value`` for ``how``. Selectors are tag, class and descendant steps, such as
-    ``div.middle-col.desc a.title``; an empty field selector reads the item itself.
-    Output: page_id, item_no and one string per field.
-    """
-    item_steps = H.parse_selector(item)
-    if not item_steps:
-        raise ValueError("empty item selector")
-    parsed = [(name, H.parse_selector(sel), how) for name, (sel, how) in fields.items()]
-    for _, _, how in parsed:
-        _field_value([], how)
-
-    def per_page(page_id, doc):
-        root = H.parse(doc)
-        return [(page_id, i + 1, *[_field_value(H.select([node], steps), how) for _, steps, how in parsed])
-                for i, node in enumerate(H.select([root], item_steps))]
-
-    schema = ", ".join(["page_id bigint", "item_no int"] + [f"{name} string" for name in fields])
-    return _map_pages(pages, id_col, html_col, per_page, schema)
+def calendar_events(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
+    """Typed events ``*keep, item_no, link, title, description, event_type, starts_at``, one per listing item."""
+    items = extract_records(pages, CALENDAR_ITEM, CALENDAR_FIELDS, keep=keep)
+    return items.select(*keep, "item_no", "link", "title", "description", "event_type",
+                        event_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("time_text")).alias("starts_at"))
 
 
-def _anchors(select: Callable) -> Callable:
-    def per_page(page_id, doc):
-        root = H.parse(doc)
-        out = []
-        for node in H.descendants(root):
-            if node.tag == "a" and "href" in node.attrs and select(node):
-                out.append((page_id, len(out) + 1, node.attrs["href"], H.text(node)))
-        return out
-    return per_page
-
-
-def _all_anchors(node) -> bool:
-    return True
-
-
-def _nav_list_anchor(node) -> bool:
-    return H.has_ancestor(node, lambda p: p.tag == "li" and H.has_ancestor(p, lambda q: q.tag == "nav")) is not None
-
-
-def extract_anchors(pages: DataFrame, nav_only: bool = False, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """Hyperlinks (``a`` elements with an href) per page: anchor_no, href as written, text.
-
-    With ``nav_only``, only anchors inside a list item of a ``nav`` element.
-    """
-    return _map_pages(pages, id_col, html_col, _anchors(_nav_list_anchor if nav_only else _all_anchors), ANCHOR_SCHEMA)
+def extract_anchors(pages: DataFrame, selector: str = "a[href]", keep: Sequence[str] = ("page_id",)) -> DataFrame:
+    """Hyperlinks that match ``selector``, numbered from 1 per page: ``*keep, anchor_no, href`` as written, and ``text``."""
+    return extract_records(pages, selector, {"href": ("", "attr:href"), "text": ("", "text:0")}, keep=keep, number="anchor_no")

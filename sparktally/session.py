@@ -72,15 +72,3 @@ def store_dir(spark: SparkSession, name: str) -> str:
     """A stable folder for a table that persists across runs (merged stores, ingest targets)."""
     return f"{checkpoint_root(spark)}/stores/{name}"
 
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` hash-partitioned on ``keys`` over all cores when it has fewer partitions than cores.
-
-    For CPU-heavy per-row work (HTML parsing, iterative clustering) on an input that is
-    stored in few files. A large input already has enough partitions and is left alone,
-    so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from oracle import assert_same, duck_rows
-from sparktally.functions import html as H
 from sparktally.operators import extract as X
 from sparktally.operators import triples as T
+from sparktally.operators.elements import extract_records
 from sparktally.plans import calendar as C
 from sparktally.session import work_dir
 
@@ -60,23 +60,21 @@ def test_odd_items(spark):
     assert by_page[8][0].starts_at == datetime.datetime(2019, 9, 7, 9, 5)
 
 
-def test_tree_rules():
+def test_tree_rules(spark):
     doc = ('<ul class="feed-list"><li><div class="item">A<li><div class="item">B</ul>'
            '<script>var s = "<ul class=\\"feed-list\\"><li><div class=\\"item\\">x</div></li></ul>";</script>'
            '<!-- <ul class="feed-list"><li><div class="item">c</div></li></ul> --><p>one<p>two<div>three</div>')
-    root = H.parse(doc)
-    items = [n for n in H.descendants(root) if n.has("div", ("item",))]
-    assert [H.text(n) for n in items] == ["A", "B"]
-    lis = [n for n in H.descendants(root) if n.tag == "li"]
-    assert all(li.parent.tag == "ul" for li in lis)
-    ps = [n for n in H.descendants(root) if n.tag == "p"]
-    assert [H.text(p) for p in ps] == ["one", "two"]
-
-
-def test_markup_in_titles_and_text_areas_is_text():
-    root = H.parse("<title>A &amp; <a href=x>b</a></title><textarea><div class=item><a>no</a></div></textarea><a href=y>yes</a>")
-    assert [H.text(n) for n in H.find([root], "a")] == ["yes"]
-    assert H.text(H.find([root], "title")[0]) == "A & <a href=x>b</a>"
+    pages = spark.createDataFrame([(1, doc)], "page_id long, html string")
+    texts = lambda selector: [r.t for r in extract_records(pages, selector, {"t": ("", "text:0")}).orderBy("item_no").collect()]
+    assert texts("div.item") == texts("ul li") == ["A", "B"] and texts("li li") == []
+    assert texts("p") == ["one", "two"]
+
+
+def test_markup_in_titles_and_text_areas_is_text(spark):
+    doc = "<title>A &amp; <a href=x>b</a></title><textarea><div class=item><a>no</a></div></textarea><a href=y>yes</a>"
+    pages = spark.createDataFrame([(1, doc)], "page_id long, html string")
+    assert [r.t for r in extract_records(pages, "a", {"t": ("", "text")}).collect()] == ["yes"]
+    assert extract_records(pages, "title", {"t": ("", "text")}).first().t == "A & <a href=x>b</a>"
 
 
 def test_anchor_jobs_on_odd_pages(spark):

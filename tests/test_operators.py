@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from sparktally.operators import clustering as km
-from sparktally.operators import extract as X
+from sparktally.operators.elements import extract_records
 from sparktally.operators.filters import filter_group, filter_within_radius, project_typed
 from sparktally.operators.histogram import bin_moments, ordered_histogram, summary_histogram
 from sparktally.session import read_table, work_dir
@@ -103,49 +103,17 @@ def test_variation_trace(spark):
     assert got == {("a", 0): 10.0, ("a", 1): -2.5, ("a", 2): 0.0, ("b", 0): 3.0}
 
 
-CALENDAR_FIELDS = {
-    "link": ("div.middle-col.desc.hidden-xs a", "attr:href"),
-    "title": ("div.middle-col.desc.hidden-xs a.title", "text"),
-    "description": ("div span.desc", "text"),
-    "event_type": ("div.middle-col.desc.hidden-xs span.meta", "text:0"),
-    "day": ("div.left-col.calendar span.day", "text"),
-    "month": ("div.left-col.calendar span.month", "text"),
-    "year": ("div.left-col.calendar span.year", "text"),
-    "time_text": ("div.middle-col.desc.hidden-xs span.meta", "text:1"),
-}
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_generic_extraction_matches_calendar_items(spark, scale):
-    pages = read_table(spark, data_dir(scale), "calendar_pages").select("page_id", "html")
-    generic = X.extract_records(pages, ".feed-list li div.item", CALENDAR_FIELDS)
-    special = X.extract_calendar_items(pages)
-    cols = ["page_id", "item_no", *CALENDAR_FIELDS]
-    assert generic.select(*cols).exceptAll(special.select(*cols)).count() == 0
-    assert special.select(*cols).exceptAll(generic.select(*cols)).count() == 0
-
-
 def test_extract_records_fields(spark):
     # Markup made up for the test.
     doc = ('<nav><ul><li><a href="/a">A <b>one</b></a><a href="/a2">x</a></li><li>none</li>'
            '<li><a href="/b">B</a></ul></nav><li><a href="/c">outside</a></li>')
     pages = spark.createDataFrame([(1, doc)], "page_id long, html string")
-    rows = X.extract_records(pages, "nav li", {"href": ("a", "attr:href"), "second": ("a", "attr:href:1"),
+    rows = extract_records(pages, "nav li", {"href": ("a", "attr:href"), "second": ("a", "attr:href:1"),
                                                "text": ("a", "text"), "first": ("a", "text:0")}).collect()
     assert [tuple(r) for r in rows] == [(1, 1, "/a", "/a2", "A one x", "A one"), (1, 2, None, None, None, None),
                                         (1, 3, "/b", None, "B", "B")]
     with pytest.raises(ValueError):
-        X.extract_records(pages, "nav li", {"bad": ("a", "html")})
-
-
-def test_generic_extraction_matches_nav_anchors(spark):
-    pages = read_table(spark, data_dir("sf0.01"), "pages").select("page_id", "html")
-    generic = X.extract_records(pages, "nav li a", {"href": ("", "attr:href"), "text": ("", "text")})
-    special = X.extract_anchors(pages, nav_only=True)
-    cols = ["page_id", "href", "text"]
-    kept = generic.where(F.col("href").isNotNull()).select(*cols)
-    assert kept.count() == special.count() > 0
-    assert kept.exceptAll(special.select(*cols)).count() == 0
+        extract_records(pages, "nav li", {"bad": ("a", "html")})
 
 
 def test_generated_records_equal_the_same_rule_in_duckdb(spark):
