@@ -49,8 +49,8 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
         return F.max(F.when((F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto")), F.col("_v")))
 
     out = placed.groupBy(*keys, "n").agg(at(F.expr("(n + 1) div 2")).alias("_v1"), at(F.expr("n div 2 + 1")).alias("_v2"))
-    # lo + (hi - lo) / 2 is the midpoint without overflow for any two finite doubles.
-    median = F.when(F.col("_v1") == F.col("_v2"), F.col("_v1")).otherwise(F.col("_v1") + (F.col("_v2") - F.col("_v1")) * 0.5)
+    # Halved before they are added, since the sum (or difference) of two doubles can be infinite.
+    median = F.when(F.col("_v1") == F.col("_v2"), F.col("_v1")).otherwise(F.col("_v1") * 0.5 + F.col("_v2") * 0.5)
     out = out.select(*keys, "n", median.alias("median"))
     if by:
         return out

@@ -87,6 +87,21 @@ def group_summary(df: DataFrame, group_col: str, value: str, group=None) -> Data
                                              "max_value", "median", "digits")
 
 
+def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], path: str) -> tuple[DataFrame, DataFrame]:
+    """Splits a table into the latest row of each key and the rest, written to ``current`` and ``superseded`` under ``path``.
+
+    The latest row has the greatest ``order`` columns, NULLs counting as earliest; of equal rows
+    one is kept. Every task first picks its own latest rows, and the rest is the table less these
+    rows, dealt by whole rows, so a key may hold any share of the table. Each row of ``df`` ends
+    up in one of the two tables. Returns both, read back.
+    """
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), F.struct(*order)).alias("_latest")).select("_latest.*")
+    latest.write.parquet(f"{path}/current")
+    current = df.sparkSession.read.schema(df.schema).parquet(f"{path}/current")
+    df.exceptAll(current).write.parquet(f"{path}/superseded")
+    return current, df.sparkSession.read.schema(df.schema).parquet(f"{path}/superseded")
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:
     """``*keys, n`` for every key occurring on more than one row; nothing is removed.
 

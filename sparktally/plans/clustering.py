@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import clustering as km
+from sparktally.operators.model_choice import lowest_variations
 from sparktally.session import read_table
 
 ITERATIONS = 20
@@ -134,6 +135,11 @@ def kmeans_blobs_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "iteration int, total_variation double, delta_variation double")
 
 
+def kmeans_choose_k(spark: SparkSession, base_dir: str, most: int = 8, starts: int = 5) -> DataFrame:
+    """Lowest total variation of k-means for k = 1 to 8 over five starts, to choose the number of clusters of each set."""
+    return lowest_variations(_valid(spark, base_dir)[0], most, starts, ITERATIONS)
+
+
 EMBEDDING_DIM = 64
 
 

@@ -7,6 +7,7 @@ four times the hit rate estimates pi. Re-delivered trials and reports count once
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +115,24 @@ def pi_until_tolerance(spark: SparkSession, base_dir: str, accuracy: int = ACCUR
                         "estimate", "error")
 
 
+def sampling_effort_by_accuracy(spark: SparkSession, base_dir: str, accuracies: Sequence[int] = (10, 100, 1000)) -> DataFrame:
+    """Trials that an estimate of pi needs for each accuracy when pi itself is unknown.
+
+    The first report, in arrival order, after which half the 95% confidence interval is at most
+    1/accuracy, with the totals up to it; NULLs when no report gets there. One running sum
+    serves all accuracies.
+    """
+    order = ["reported_at", "report_id"]
+    run = running_estimate(_reports(spark, base_dir), order, PI_SCALE, trials="batch_size", hits="hits")
+    rate = F.col("cum_hits") / F.col("cum_trials")
+    margin = F.lit(1.96 * PI_SCALE) * F.sqrt(rate * (1 - rate) / F.col("cum_trials"))
+    known = run.where("0 < cum_hits and cum_hits < cum_trials").withColumn("margin", margin)
+    row = F.struct("report_id", F.col("cum_trials").alias("trials"), F.col("cum_hits").alias("hits"), "estimate", "margin")
+    first = known.agg(*[F.min_by(row, F.when(F.col("margin") <= 1.0 / a, F.struct(*order))).alias(str(a)) for a in accuracies])
+    each = F.array(*[F.struct(F.lit(a).alias("accuracy"), F.col(f"`{a}`").alias("first")) for a in accuracies])
+    return first.select(F.inline(each)).select("accuracy", "first.*")
+
+
 def points_running_estimate(points: DataFrame, batch: str = "batch", x: str = "x", y: str = "y") -> DataFrame:
     """Trial points (every row a trial) to per-batch trials, hits, running totals and estimate.
 
@@ -226,6 +245,17 @@ SELECT report_id, trials, hits, 4.0 * hits / trials AS estimate, pi() - 4.0 * hi
 WHERE abs(pi() - 4.0 * hits / trials) <= 1.0 / 1000 ORDER BY reported_at, report_id LIMIT 1
 """
 
+SAMPLING_EFFORT_BY_ACCURACY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM batch_reports),
+c AS (SELECT report_id, reported_at, sum(batch_size) OVER w::BIGINT AS trials, sum(hits) OVER w::BIGINT AS hits
+      FROM r WINDOW w AS (ORDER BY reported_at, report_id)),
+m AS (SELECT *, 4.0 * hits / trials AS estimate, 1.96 * 4 * sqrt(hits / trials * (1 - hits / trials) / trials) AS margin
+      FROM c WHERE 0 < hits AND hits < trials),
+a AS (SELECT unnest([10, 100, 1000])::INTEGER AS accuracy)
+SELECT accuracy, report_id, trials, hits, estimate, margin FROM a LEFT JOIN m ON margin <= 1.0 / accuracy
+QUALIFY row_number() OVER (PARTITION BY accuracy ORDER BY reported_at, report_id) = 1
+"""
+
 TRIALS_OUT_OF_ORDER_BATCHES_SQL = """
 WITH b AS (SELECT batch_id, min(sent_at) AS min_sent_at, max(sent_at) AS max_sent_at FROM trials GROUP BY 1),
 l AS (SELECT *, lag(batch_id) OVER (ORDER BY batch_id) AS previous_batch_id,

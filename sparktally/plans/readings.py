@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from sparktally.functions.scalar import bin_index, decimal_digit
 from sparktally.operators.histogram import bin_moments, dense_histogram, summary_histogram
 from sparktally.operators.median import approx_median, approx_quantiles, exact_median
-from sparktally.operators.stats import digit_histogram, duplicate_keys, group_summary, summary_stats
-from sparktally.session import read_table
+from sparktally.operators.stats import digit_histogram, duplicate_keys, group_summary, keep_latest, summary_stats
+from sparktally.session import read_table, work_dir
 
 STAT_COLUMNS = ["n", "mean", "stddev", "min_value", "max_value"]
 
@@ -23,6 +23,12 @@ def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "readings")
 
 
+def latest_reading_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest reading of every record key; writes these and the superseded readings as tables of their own."""
+    columns = ["record_key", "reading_id", "group_id", "value", "source_file", "line_no", "recorded_at", "loaded_at"]
+    return keep_latest(_readings(spark, base_dir).select(*columns), ["record_key"], ["recorded_at", "loaded_at", "reading_id"], work_dir(spark, "latest_reading_per_key"))[0]
+
+
 def readings_summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Global count, mean, population stddev, min, max and exact median of the values."""
     return summary_stats(_readings(spark, base_dir).select("value"), "value")
@@ -261,3 +267,8 @@ READINGS_GROUP_DRIFT_SQL = """
 SELECT group_id, recorded_at::DATE AS day, count(*)::BIGINT AS n, avg(value) AS mean, stddev_pop(value) AS stddev
 FROM readings WHERE group_id IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2
 """
+
+LATEST_READING_PER_KEY_SQL = """
+SELECT record_key, reading_id, group_id, value, source_file, line_no, recorded_at, loaded_at FROM readings
+QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY recorded_at DESC NULLS LAST, loaded_at DESC NULLS LAST, reading_id DESC) = 1
+"""

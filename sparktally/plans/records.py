@@ -94,6 +94,16 @@ def duplicate_record_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicate_keys(back.where(F.col("status") == "ok").select("record_key"), ["record_key"])
 
 
+def record_files_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Acceptance report of a folder of raw record text files: per file, lines that load and lines that fail, by reason.
+
+    Each delivered file is a folder ``file_name=<name>`` of text files, as partitioned writes
+    leave them. The files are read in splits, and each task counts its own lines first.
+    """
+    lines = spark.read.schema("line string, file_name string").option("lineSep", "\n").text(folder)
+    return rec.lines_by_outcome(lines)
+
+
 def write_record_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings as headerless record lines (key TAB group TAB value at six decimals).
 

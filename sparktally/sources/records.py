@@ -19,6 +19,8 @@ from sparktally.functions.scalar import (
     trim_ascii,
 )
 
+# Why a line is no record, the first that applies.
+REASONS = ["blank", "field_count", "bad_integer", "bad_number"]
 LINE_KEYS = ["file_name", "line_no"]
 RECORD_COLUMNS = ["file_name", "line_no", "record_key", "group_id", "value"]
 
@@ -97,6 +99,14 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull())
 
 
+def lines_by_outcome(lines: DataFrame) -> DataFrame:
+    """Acceptance report: per ``file_name`` its lines, the records among them, and the others by the first reason they fail."""
+    reason = record_reason(F.col("line"))
+    return lines.select("file_name", reason.alias("reason")).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("records"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+
+
 def cast_fields(lines: DataFrame) -> DataFrame:
     """Lenient typed projection of lines with at least three fields; bad fields become NULL."""
     fields = record_fields(F.col("line"))
