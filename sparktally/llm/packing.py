@@ -16,7 +16,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 from string import punctuation
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,8 +34,6 @@ SMALLEST_CUT = 64
 # Share of a sequence that may stay empty to save a cut.
 SLACK = 0.004
 CACHED = 700_000
-# Stands between parts that are encoded together; a token of its own between spaces.
-MARK = "|"
 LAST_SIMPLE = "\u00ff"
 PRINTABLE = "".join(map(chr, range(32, 127)))
 # Unfinished pieces that one task packs again, about.
@@ -57,84 +54,51 @@ def cuts(tokens: int) -> list[tuple[int, int]]:
     return pieces
 
 
-class Encoder(NamedTuple):
-    """A tokenizer, the same one for lower-case Latin text that needs no normalizing, and the ids of known parts."""
-
-    whole: Tokenizer
-    plain: Tokenizer
-    known: dict[str, bytes]
+class Encoder(dict):
+    """Token ids of the parts of texts between spaces, as little-endian unsigned 32-bit numbers.
 
+    A part is encoded when it is first asked for, and remembered. For tokenizers that lower-case,
+    drop white space and keep letters and punctuation apart; then a word of Latin-1 letters goes
+    straight to the tokenizer's model, and punctuation after it has tokens of its own.
+    """
 
-_workers: dict[int, Encoder] = {}
+    def __init__(self, definition: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        normalizer = self.tokenizer.normalizer
+        if normalizer is None or normalizer.normalize_str(PRINTABLE) != PRINTABLE.lower():
+            raise ValueError("packing needs a tokenizer that lower-cases its text")
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # Strings with a token of their own, wherever they stand.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # How the model sees a letter (several characters where it works on bytes).
+        self.letters = {i: "".join(part for part, _ in split(chr(i))) for i in range(ord(LAST_SIMPLE) + 1) if chr(i).isalpha()}
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= CACHED:
+            # Frequent parts are met, and stay, among the first.
+            for late in list(islice(reversed(self), CACHED // 2)):
+                del self[late]
+        stem = part.rstrip(punctuation)
+        added = any(a in part for a in self.added)
+        if not added and stem != part and stem[-1:].isalpha() and stem[-1] <= LAST_SIMPLE:
+            ids = self[stem] + self[part[len(stem):]]
+        elif added or not part.isalpha() or max(part) > LAST_SIMPLE:
+            ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        elif part != part.lower():
+            ids = self[part.lower()]
+        else:
+            tokens = self.tokenizer.model.tokenize(part.translate(self.letters))
+            ids = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        self[part] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text."""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def load_encoder(definition: str) -> Encoder:
-    """For tokenizers that lower-case, drop white space and keep letters and punctuation apart."""
-    whole, plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-    if whole.normalizer is None or whole.normalizer.normalize_str(PRINTABLE) != PRINTABLE.lower():
-        raise ValueError("packing needs a tokenizer that lower-cases its text")
-    plain.normalizer = None
-    return Encoder(whole, plain, {})
-
-
-def _simple(part: str) -> bool:
-    """Whether a part has Latin-1 characters only; these have one form and lower-case one by one."""
-    return part.isascii() or max(part) <= LAST_SIMPLE
-
-
-def _stem(part: str) -> str:
-    """What has to be encoded for a part besides the punctuation after its last letter, which gives tokens of its own."""
-    stem = part.rstrip(punctuation)
-    if len(stem) < len(part) and (MARK in stem or not stem[-1:].isalpha() or stem[-1] > LAST_SIMPLE):
-        stem = part
-    return stem.lower() if _simple(stem) and MARK not in stem else stem
-
-
-def _encode_together(tokenizer: Tokenizer, parts: list[str], mark: bytes) -> Iterator[bytes]:
-    """Token ids of every part, from one text with ``MARK`` between them; less work than a text for each."""
-    [encoded] = tokenizer.encode_batch_fast([f" {MARK} ".join(parts)], add_special_tokens=False)
-    ids = np.array(encoded.ids, dtype="<u4")
-    data, start = ids.tobytes(), 0
-    for end in [*(4 * np.flatnonzero(ids == np.frombuffer(mark, dtype="<u4"))).tolist(), len(data)]:
-        yield data[start:end]
-        start = end + 4
-
-
-def _learn(encoder: Encoder, new: set[str]) -> None:
-    """Adds the token ids of ``new`` parts to the known ones."""
-    whole, plain, known = encoder
-    stems = {part: _stem(part) for part in new}
-    missing = {*stems.values(), *(part[len(stem):] for part, stem in stems.items())}.difference(known)
-    alone = [s for s in missing if MARK in s] + [MARK]
-    for part, e in zip(alone, whole.encode_batch_fast(alone, add_special_tokens=False), strict=True):
-        known[part] = np.array(e.ids, dtype="<u4").tobytes()
-    by_kind: tuple[list[str], list[str]] = [], []
-    for s in missing.difference(alone):
-        by_kind[not s or not _simple(s)].append(s)
-    for tokenizer, together in zip((plain, whole), by_kind, strict=True):
-        for at in range(0, len(together), 4096):
-            some = together[at:at + 4096]
-            known.update(zip(some, _encode_together(tokenizer, some, known[MARK]), strict=True))
-    for part, stem in stems.items():
-        if part not in known:
-            known[part] = known[stem] + known[part[len(stem):]]
-
-
-def encode_batch(encoder: Encoder, texts: list[str]) -> list[bytes]:
-    """Token ids of every text as little-endian unsigned 32-bit numbers.
-
-    Every distinct part between spaces and line feeds is encoded once and remembered. When too
-    many are known, the later half is forgotten: frequent parts are met, and stay, among the first.
-    """
-    known = encoder.known
-    split = [t.replace("\n", " ").split(" ") for t in texts]
-    new = set().union(*split).difference(known)
-    if len(known) + 2 * len(new) > CACHED:
-        for part in list(islice(reversed(known), len(known) // 2)):
-            del known[part]
-        new = set().union(*split).difference(known)
-    _learn(encoder, new)
-    return [b"".join(map(known.__getitem__, parts)) for parts in split]
+_workers: dict[int, Encoder] = {}
 
 
 def _fill(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -143,7 +107,8 @@ def _fill(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> It
     key = hash(definition)
     if key not in _workers:
         _workers.clear()
-        _workers[key] = load_encoder(definition)
+        _workers[key] = Encoder(definition)
+    encode = _workers[key].encode
     end, sequence = np.array([end_id], dtype="<u4").tobytes(), TaskContext.get().partitionId() << 32
     waiting: dict[int, list[tuple]] = defaultdict(list)
     schema = pa.schema([(c, pa.binary() if c == "ids" else pa.int64()) for c in (f.split()[0] for f in PIECES.split(", "))])
@@ -151,21 +116,20 @@ def _fill(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> It
     for batch in batches:
         ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         done = []
-        for at in range(0, len(ids), 256):
-            for doc, data in zip(ids[at:at + 256], encode_batch(_workers[key], texts[at:at + 256]), strict=True):
-                data += end
-                start, total = 0, len(data) // 4
-                for k, length in cuts(total):
-                    group = waiting[k]
-                    group.append((doc, start, length, total, data[4 * start:4 * (start + length)]))
-                    start += length
-                    if len(group) == k:
-                        offset = 0
-                        for piece in group:
-                            done.append((*piece, sequence, offset))
-                            offset += piece[2]
-                        sequence += 1
-                        group.clear()
+        for doc, text in zip(ids, texts, strict=True):
+            data = encode(text) + end
+            start, total = 0, len(data) // 4
+            for k, length in cuts(total):
+                group = waiting[k]
+                group.append((doc, start, length, total, data[4 * start:4 * (start + length)]))
+                start += length
+                if len(group) == k:
+                    offset = 0
+                    for piece in group:
+                        done.append((*piece, sequence, offset))
+                        offset += piece[2]
+                    sequence += 1
+                    group.clear()
         if done:
             yield batch_of(done)
     if left := [(*piece, None, None) for group in waiting.values() for piece in group]:
