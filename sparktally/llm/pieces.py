@@ -16,6 +16,7 @@ by models with the identity normalization.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -32,24 +33,32 @@ SPACE = "▁"
 # Added to the lowest piece score for a character that no piece covers.
 UNKNOWN_PENALTY = 10.0
 CACHED = 1_000_000
+# Parts of a text that no piece reaches beyond: words, and runs of letters and of other characters
+# unless two neighbours of the text are in one of the few pieces that mix these.
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+LETTER, OTHER = r"[^\W_]", rf"(?:[^\w{SPACE}]|_)"
+RUN = re.compile(f"{SPACE}+(?:{LETTER}+|{OTHER}+)?|{LETTER}+|{OTHER}+")
+MIXED = re.compile(f"(?=({LETTER}{OTHER}|{OTHER}{LETTER}))")
+MOST_BRIDGES = 16
 
 
 class Pieces(NamedTuple):
     """Vocabulary of a model: texts by id, the automaton, byte pieces and the unknown id.
 
-    BPE models also have the ``scores`` of their pieces, and ``fits`` remembers which piece
-    can follow which.
+    BPE models also have the order of their merges, and ``fits`` remembers which piece can
+    follow which.
     """
 
     texts: list[str]
     automaton: ahocorasick.Automaton
     singles: frozenset[str]
     byte_ids: list[int]
+    byte_of: dict[int, int]
     unknown: int
     unknown_score: float
     separable: bool
-    scores: dict[str, float] | None
+    bridges: list[str] | None
+    merges: Merges | None
     fits: dict[tuple[str, str], bool]
 
 
@@ -65,41 +74,97 @@ def load_pieces(model: bytes) -> Pieces:
         automaton.add_word(texts[i], (len(texts[i]), i, p.get_score(i)))
     automaton.make_automaton()
     byte_of = {texts[i]: i for i in range(len(texts)) if p.is_byte(i)}
+    byte_ids = [byte_of[f"<0x{b:02X}>"] for b in range(256)] if byte_of else []
+    # Without byte pieces, unknown characters of both kinds can be one piece.
+    bridges = sorted({b for i in normal for b in MIXED.findall(texts[i])})
+    bridges = bridges if byte_ids and len(bridges) <= MOST_BRIDGES else None
     return Pieces(texts, automaton, frozenset(texts[i] for i in normal if len(texts[i]) == 1),
-                  [byte_of[f"<0x{b:02X}>"] for b in range(256)] if byte_of else [], p.unk_id(),
+                  byte_ids, {i: b for b, i in enumerate(byte_ids)}, p.unk_id(),
                   min((p.get_score(i) for i in normal), default=0.0) - UNKNOWN_PENALTY,
-                  not any(SPACE in texts[i].lstrip(SPACE) for i in normal),
-                  {texts[i]: p.get_score(i) for i in normal} if is_bpe else None, {})
+                  not any(SPACE in texts[i].lstrip(SPACE) for i in normal), bridges,
+                  Merges({texts[i]: p.get_score(i) for i in normal}) if is_bpe else None, {})
 
 
-def merge(scores: dict[str, float], text: str) -> list[str]:
-    """Joins the neighbours whose union has the best score, the leftmost of equals, until no union is a piece."""
-    parts = list(text)
-    while True:
-        unions = [scores.get(a + b, -np.inf) for a, b in pairwise(parts)]
-        best = max(unions, default=-np.inf)
-        if best == -np.inf:
-            return parts
-        i = unions.index(best)
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+class Merges(dict):
+    """How BPE makes its pieces: ``merges[piece]`` is when it does (-1 for a character) and the two parts it joins last.
+
+    Pieces join in the order of their scores. A piece that BPE never makes has no parts. Parts are
+    looked up when first needed.
+    """
+
+    def __init__(self, scores: dict[str, float]):
+        super().__init__()
+        order = {score: i for i, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.ranks = {piece: order[score] for piece, score in scores.items()}
+        # Shortest pieces that share their score with others: where they occur, places decide as well.
+        shared = Counter(scores.values())
+        self.tied: list[str] = []
+        for piece in sorted((p for p, s in scores.items() if shared[s] > 1 and len(p) > 1), key=len):
+            if not any(t in piece for t in self.tied):
+                self.tied.append(piece)
+
+    def __missing__(self, piece: str) -> tuple[int, str, str]:
+        if len(piece) == 1:
+            made = -1, "", ""
+        else:
+            halves = [(piece[:i], piece[i:]) for i in range(1, len(piece))]
+            whole = lambda part: len(part) == 1 or part in self.ranks and self[part][1] != ""
+            made = next(((self.ranks[piece], a, b) for a, b in halves if whole(a) and whole(b) and self.apart(a, b, self.ranks[piece])),
+                        (self.ranks[piece], "", ""))
+        self[piece] = made
+        return made
+
+    def apart(self, a: str, b: str, until: float = np.inf) -> bool:
+        """Whether BPE makes ``a`` and ``b`` of the two together, up to the merge with rank ``until``.
+
+        Undoes the merges next to the border, the latest first. At none of these moments may the
+        two parts at the border have been better to join than what was joined instead.
+        """
+        if any(t in a + b for t in self.tied):
+            return self.merge(a + b)[-1] == b if until == np.inf else self.merge(a) == [a] and self.merge(b) == [b]
+        limit = until
+        while True:
+            joined = self.ranks.get(a + b)
+            if joined is not None and joined < limit:
+                return False
+            one, other = self[a], self[b]
+            if one[0] > other[0]:
+                limit, a = min(limit, one[0]), one[2]
+            elif other[0] >= 0:
+                # Of two equal unions the left one comes first.
+                limit, b = min(limit, other[0] + 0.5), other[1]
+            else:
+                return True
+
+    def merge(self, text: str) -> list[str]:
+        """Joins the neighbours whose union comes first, the leftmost of equals, until no union is a piece."""
+        parts = list(text)
+        while True:
+            unions = [self.ranks.get(a + b, np.inf) for a, b in pairwise(parts)]
+            best = min(unions, default=np.inf)
+            if best == np.inf:
+                return parts
+            i = unions.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
 
 def merged_path(pieces: Pieces, text: str) -> list[tuple[int, int]]:
     """Start and id of the last piece of every beginning of the text, by the order of merges."""
-    texts, fits = pieces.texts, pieces.fits
+    texts, fits, merges = pieces.texts, pieces.fits, pieces.merges
     # A character that no piece covers stands for itself.
     last, back, done = ["", *text], [(i - 1, -1) for i in range(len(text) + 1)], -1
     for end, (size, piece, _) in pieces.automaton.iter(text):
         if end == done:
             continue
-        pair = last[end + 1 - size], texts[piece]
+        start, own = end + 1 - size, texts[piece]
+        pair = last[start], own
         fit = fits.get(pair)
         if fit is None:
             if len(fits) >= CACHED:
                 fits.clear()
-            fit = fits[pair] = merge(pieces.scores, pair[0] + pair[1])[-1] == pair[1]
+            fit = fits[pair] = (size == 1 or merges[own][1] != "") and (start == 0 or merges.apart(*pair))
         if fit:
-            last[end + 1], back[end + 1], done = pair[1], (end + 1 - size, piece), end
+            last[end + 1], back[end + 1], done = own, (start, piece), end
     return back
 
 
@@ -126,7 +191,7 @@ def best_path(pieces: Pieces, text: str) -> list[tuple[int, int]]:
 
 def segment(pieces: Pieces, text: str) -> list[int]:
     """Ids of a text in which spaces are already marked."""
-    back = best_path(pieces, text) if pieces.scores is None else merged_path(pieces, text)
+    back = best_path(pieces, text) if pieces.merges is None else merged_path(pieces, text)
     ids, end = [], len(text)
     while end:
         start, piece = back[end]
@@ -140,35 +205,51 @@ def segment(pieces: Pieces, text: str) -> list[int]:
     return ids[::-1]
 
 
-def encode(pieces: Pieces, text: str | None, known: dict[str, bytes]) -> bytes:
-    """Ids of a text as 32-bit numbers; ``known`` remembers segmented words."""
+class Words(dict):
+    """Ids of words as 32-bit numbers; a word is segmented when first asked for, and remembered.
+
+    ``lossy`` holds the words that their ids do not give back.
+    """
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces, self.lossy = pieces, set()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED:
+            self.clear()
+        ids = segment(self.pieces, word)
+        if spelled(self.pieces, ids) != word:
+            self.lossy.add(word)
+        self[word] = data = np.array(ids, dtype=np.int32).tobytes()
+        return data
+
+
+def encode(text: str | None, known: Words) -> tuple[bytes, bool]:
+    """Ids of a text as 32-bit numbers, and whether decoding them gives the text back."""
     if not text:
-        return b""
+        return b"", True
     marked = SPACE + text.replace(" ", SPACE)
-    if not pieces.separable:
-        return np.array(segment(pieces, marked), dtype=np.int32).tobytes()
-    out = []
-    for w in WORD.findall(marked):
-        ids = known.get(w)
-        if ids is None:
-            if len(known) >= CACHED:
-                known.clear()
-            ids = known[w] = np.array(segment(pieces, w), dtype=np.int32).tobytes()
-        out.append(ids)
-    return b"".join(out)
+    bridges = known.pieces.bridges
+    part = WORD if bridges is None or any(b in text for b in bridges) else RUN
+    words = part.findall(marked) if known.pieces.separable else [marked]
+    return b"".join(map(known.__getitem__, words)), SPACE not in text and known.lossy.isdisjoint(words)
 
 
-def decode(pieces: Pieces, ids: list[int]) -> str:
-    """The text that the ids stand for; bytes that are no UTF-8 become replacement characters."""
-    byte_of = {i: b for b, i in enumerate(pieces.byte_ids)}
+def spelled(pieces: Pieces, ids: list[int]) -> str:
+    """The pieces joined; bytes that are no UTF-8 become replacement characters."""
+    byte_of = pieces.byte_of
     if byte_of.keys().isdisjoint(ids):
-        text = "".join(map(pieces.texts.__getitem__, ids))
-    else:
-        text = b"".join(bytes([byte_of[i]]) if i in byte_of else pieces.texts[i].encode() for i in ids).decode("utf-8", "replace")
-    return text.replace(SPACE, " ")[1:]
+        return "".join(map(pieces.texts.__getitem__, ids))
+    return b"".join(bytes([byte_of[i]]) if i in byte_of else pieces.texts[i].encode() for i in ids).decode("utf-8", "replace")
+
+
+def decode(pieces: Pieces, ids: list[int]) -> str:
+    """The text that the ids stand for."""
+    return spelled(pieces, ids).replace(SPACE, " ")[1:]
 
 
-_workers: dict[int, tuple[Pieces, dict[str, bytes]]] = {}
+_workers: dict[int, Words] = {}
 
 
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,18 +265,17 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
         key = hash(model.value)
         if key not in _workers:
             _workers.clear()
-            _workers[key] = load_pieces(model.value), {}
-        pieces, known = _workers[key]
+            _workers[key] = Words(load_pieces(model.value))
+        known = _workers[key]
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                texts = batch.column(1).to_pylist()
-                ids = [np.frombuffer(encode(pieces, t, known), dtype=np.int32) for t in texts]
-                sizes = np.array([len(i) for i in ids], dtype=np.int64)
-                restored = [decode(pieces, i.tolist()) == t for i, t in zip(ids, texts, strict=True)]
+                found = [encode(t, known) for t in batch.column(1).to_pylist()]
+                sizes = np.array([len(ids) // 4 for ids, _ in found], dtype=np.int64)
                 ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+                ids = np.frombuffer(b"".join([ids for ids, _ in found]), dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes), pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(restored)],
+                    [batch.column(0), pa.array(sizes), pa.ListArray.from_arrays(ends, ids), pa.array([whole for _, whole in found])],
                     names=["doc_id", "n_pieces", "ids", "restored"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

@@ -201,10 +201,10 @@ def test_ids_of_other_models_equal_those_of_sentencepiece(kind, byte_fallback):
     sentencepiece.SentencePieceTrainer.train(
         sentence_iterator=iter([prose(i, 40) for i in range(200)]), model_writer=written, model_type=kind, vocab_size=500, minloglevel=2,
         byte_fallback=byte_fallback, normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False)
-    known = pieces.load_pieces(written.getvalue())
+    known = pieces.Words(pieces.load_pieces(written.getvalue()))
     reference = sentencepiece.SentencePieceProcessor(model_proto=written.getvalue())
     for text in mixed_texts():
-        assert np.frombuffer(pieces.encode(known, text, {}), np.int32).tolist() == reference.encode(text)
+        assert np.frombuffer(pieces.encode(text, known)[0], np.int32).tolist() == reference.encode(text)
 
 
 def test_toxicity_ranks_held_out_documents(spark):
