@@ -33,8 +33,8 @@ SPACE = "▁"
 # Added to the lowest piece score for a character that no piece covers.
 UNKNOWN_PENALTY = 10.0
 CACHED = 1_000_000
-# Parts of a text that no piece reaches beyond: words, and runs of letters and of other characters
-# unless two neighbours of the text are in one of the few pieces that mix these.
+# Parts of a text that no piece reaches beyond: words, and in them runs of letters and of other
+# characters, unless two neighbours are also in one of the few pieces that mix these.
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 LETTER, OTHER = r"[^\W_]", rf"(?:[^\w{SPACE}]|_)"
 RUN = re.compile(f"{SPACE}+(?:{LETTER}+|{OTHER}+)?|{LETTER}+|{OTHER}+")
@@ -45,8 +45,8 @@ MOST_BRIDGES = 16
 class Pieces(NamedTuple):
     """Vocabulary of a model: texts by id, the automaton, byte pieces and the unknown id.
 
-    BPE models also have the order of their merges, and ``fits`` remembers which piece can
-    follow which.
+    BPE models also have the order of their merges, and ``fits`` remembers for each piece what it
+    can follow.
     """
 
     texts: list[str]
@@ -59,7 +59,7 @@ class Pieces(NamedTuple):
     separable: bool
     bridges: list[str] | None
     merges: Merges | None
-    fits: dict[tuple[str, str], bool]
+    fits: list[dict[int | str | None, bool]]
 
 
 def load_pieces(model: bytes) -> Pieces:
@@ -82,7 +82,7 @@ def load_pieces(model: bytes) -> Pieces:
                   byte_ids, {i: b for b, i in enumerate(byte_ids)}, p.unk_id(),
                   min((p.get_score(i) for i in normal), default=0.0) - UNKNOWN_PENALTY,
                   not any(SPACE in texts[i].lstrip(SPACE) for i in normal), bridges,
-                  Merges({texts[i]: p.get_score(i) for i in normal}) if is_bpe else None, {})
+                  Merges({texts[i]: p.get_score(i) for i in normal}) if is_bpe else None, [{} for _ in texts])
 
 
 class Merges(dict):
@@ -148,35 +148,32 @@ class Merges(dict):
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
 
-def merged_path(pieces: Pieces, text: str) -> list[tuple[int, int]]:
-    """Start and id of the last piece of every beginning of the text, by the order of merges."""
+def merged_path(pieces: Pieces, text: str) -> list[int | str | None]:
+    """The last piece of every beginning of the text, by the order of merges; a character that no piece covers stands for itself."""
     texts, fits, merges = pieces.texts, pieces.fits, pieces.merges
-    # A character that no piece covers stands for itself.
-    last, back, done = ["", *text], [(i - 1, -1) for i in range(len(text) + 1)], -1
+    last, done = [None, *text], 0
     for end, (size, piece, _) in pieces.automaton.iter(text):
-        if end == done:
-            continue
-        start, own = end + 1 - size, texts[piece]
-        pair = last[start], own
-        fit = fits.get(pair)
-        if fit is None:
-            if len(fits) >= CACHED:
-                fits.clear()
-            fit = fits[pair] = (size == 1 or merges[own][1] != "") and (start == 0 or merges.apart(*pair))
-        if fit:
-            last[end + 1], back[end + 1], done = own, (start, piece), end
-    return back
-
-
-def best_path(pieces: Pieces, text: str) -> list[tuple[int, int]]:
-    """Start and id of the last piece of every beginning of the text, by the highest total score."""
-    best, back, at = [0.0] + [-np.inf] * len(text), [(0, -1)] * (len(text) + 1), 0
+        end += 1
+        if end != done:
+            before = last[end - size]
+            fit = fits[piece].get(before)
+            if fit is None:
+                own, other = texts[piece], before if before.__class__ is not int else texts[before]
+                fit = fits[piece][before] = (size == 1 or merges[own][1] != "") and (before is None or merges.apart(other, own))
+            if fit:
+                last[end], done = piece, end
+    return last
+
+
+def best_path(pieces: Pieces, text: str) -> list[int | str | None]:
+    """The last piece of every beginning of the text, by the highest total score; an unknown character stands for itself."""
+    best, last, at = [0.0] + [-np.inf] * len(text), [None, *text], 0
 
     def settle(end: int) -> None:
         """Lets characters without a piece of their own be passed, up to ``end``."""
         for i in range(at, end):
             if text[i] not in pieces.singles and best[i] + pieces.unknown_score > best[i + 1]:
-                best[i + 1], back[i + 1] = best[i] + pieces.unknown_score, (i, -1)
+                best[i + 1], last[i + 1] = best[i] + pieces.unknown_score, text[i]
 
     for end, (size, piece, score) in pieces.automaton.iter(text):
         if end > at:
@@ -184,24 +181,26 @@ def best_path(pieces: Pieces, text: str) -> list[tuple[int, int]]:
             at = end
         total = best[end + 1 - size] + score
         if total > best[end + 1]:
-            best[end + 1], back[end + 1] = total, (end + 1 - size, piece)
+            best[end + 1], last[end + 1] = total, piece
     settle(len(text))
-    return back
+    return last
 
 
 def segment(pieces: Pieces, text: str) -> list[int]:
     """Ids of a text in which spaces are already marked."""
-    back = best_path(pieces, text) if pieces.merges is None else merged_path(pieces, text)
+    last = best_path(pieces, text) if pieces.merges is None else merged_path(pieces, text)
     ids, end = [], len(text)
     while end:
-        start, piece = back[end]
-        if piece >= 0:
+        piece = last[end]
+        if piece.__class__ is int:
             ids.append(piece)
-        elif pieces.byte_ids:
-            ids += [pieces.byte_ids[b] for b in reversed(text[start:end].encode("utf-8", "surrogatepass"))]
+            end -= len(pieces.texts[piece])
+            continue
+        if pieces.byte_ids:
+            ids += [pieces.byte_ids[b] for b in reversed(piece.encode("utf-8", "surrogatepass"))]
         elif not ids or ids[-1] != pieces.unknown:  # a run of unknown characters is one piece
             ids.append(pieces.unknown)
-        end = start
+        end -= 1
     return ids[::-1]
 
 
@@ -218,10 +217,18 @@ class Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED:
             self.clear()
-        ids = segment(self.pieces, word)
-        if spelled(self.pieces, ids) != word:
+            for found in self.pieces.fits:
+                found.clear()
+        bridges = self.pieces.bridges
+        runs = [] if bridges is None or any(b in word for b in bridges) else RUN.findall(word)
+        if len(runs) > 1:
+            data, whole = b"".join(map(self.__getitem__, runs)), self.lossy.isdisjoint(runs)
+        else:
+            ids = segment(self.pieces, word)
+            data, whole = np.array(ids, dtype=np.int32).tobytes(), spelled(self.pieces, ids) == word
+        if not whole:
             self.lossy.add(word)
-        self[word] = data = np.array(ids, dtype=np.int32).tobytes()
+        self[word] = data
         return data
 
 
@@ -230,9 +237,7 @@ def encode(text: str | None, known: Words) -> tuple[bytes, bool]:
     if not text:
         return b"", True
     marked = SPACE + text.replace(" ", SPACE)
-    bridges = known.pieces.bridges
-    part = WORD if bridges is None or any(b in text for b in bridges) else RUN
-    words = part.findall(marked) if known.pieces.separable else [marked]
+    words = WORD.findall(marked) if known.pieces.separable else [marked]
     return b"".join(map(known.__getitem__, words)), SPACE not in text and known.lossy.isdisjoint(words)
 
 
