@@ -77,11 +77,12 @@ def load_pieces(model: bytes) -> Pieces:
     byte_ids = [byte_of[f"<0x{b:02X}>"] for b in range(256)] if byte_of else []
     # Without byte pieces, unknown characters of both kinds can be one piece.
     bridges = sorted({b for i in normal for b in MIXED.findall(texts[i])})
-    bridges = bridges if byte_ids and len(bridges) <= MOST_BRIDGES else None
+    separable = not any(SPACE in texts[i].lstrip(SPACE) for i in normal)
+    bridges = bridges if separable and byte_ids and len(bridges) <= MOST_BRIDGES else None
     return Pieces(texts, automaton, frozenset(texts[i] for i in normal if len(texts[i]) == 1),
                   byte_ids, {i: b for b, i in enumerate(byte_ids)}, p.unk_id(),
                   min((p.get_score(i) for i in normal), default=0.0) - UNKNOWN_PENALTY,
-                  not any(SPACE in texts[i].lstrip(SPACE) for i in normal), bridges,
+                  separable, bridges,
                   Merges({texts[i]: p.get_score(i) for i in normal}) if is_bpe else None, [{} for _ in texts])
 
 
