@@ -71,8 +71,11 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
 
 
 def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stupid-backoff log score of every document under the corpus's runs of up to three words."""
-    return language_model.language_model_scores(read_table(spark, base_dir, "documents"))
+    """Stupid-backoff log score of every document under the corpus's runs of up to three words.
+
+    Runs that occur once in the corpus say nothing of a document, which holds them itself; they back off.
+    """
+    return language_model.language_model_scores(read_table(spark, base_dir, "documents"), min_count=2)
 
 
 def document_quality_scores(spark: SparkSession, base_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -1,9 +1,10 @@
 """Stupid-backoff scores of documents from the corpus's own n-gram counts.
 
 A word's score given the words before it is ``c(before, word) / c(before)`` when that n-gram
-occurs at least ``MIN_COUNT`` times in the corpus. Otherwise it is ``BACKOFF`` times the score
-given one word less, down to ``c(word) / words``, so a document cannot vouch for an n-gram that
-it alone contains once. Where a text has fewer words before, the longer n-grams count as not found.
+occurs in the corpus. Otherwise it is ``BACKOFF`` times the score given one word less, down to
+``c(word) / words``. Where a text has fewer words before, the longer n-grams count as not found.
+Every n-gram of a scored document occurs in the corpus, in that document itself. A caller that
+wants none to vouch for itself can ask for more than one occurrence.
 
 1. Documents are dealt into blocks of about ``BLOCK_BYTES`` by a hash of id and text.
 2. Every block lists its distinct n-grams with their counts, cut by ranges of their hash.
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from sparktally.llm.shingles import window_hashes
 
 BACKOFF = 0.4
-MIN_COUNT = 2
 # Text of one block; its n-grams and their sorted order take about twenty times as much memory.
 BLOCK_BYTES = 16 << 20
 # Stands for every word of the corpus in the count table; sorts before all hashes.
@@ -82,7 +82,7 @@ def _sum_counts(group: pa.Table) -> pa.Table:
     return pa.table({"part": group["part"], "block": group["block"], "totals": pa.array([_pack(t) for t in of_block], pa.binary())})
 
 
-def _score(order: int):
+def _score(order: int, min_count: int):
     """Scores the documents of a block with the corpus counts of its n-grams."""
 
     def score(docs: pa.Table, sums: pa.Table) -> pa.Table:
@@ -96,7 +96,7 @@ def _score(order: int):
             # Counts of the n-grams that end at each word.
             ends, longer = np.flatnonzero(before >= n - 1), np.zeros(len(before))
             longer[ends], counts = np.split(counts, [len(ends)])
-            known = np.flatnonzero(longer >= MIN_COUNT)
+            known = np.flatnonzero(longer >= min_count)
             scores[known] = np.log(longer[known]) - np.log(shorter[known - 1]) + (order - n) * np.log(BACKOFF)
             shorter = longer
         of_text = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=scores, minlength=len(sizes))
@@ -106,10 +106,11 @@ def _score(order: int):
 
 
 def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES,
-                          order: int = 3) -> DataFrame:
+                          order: int = 3, min_count: int = 1) -> DataFrame:
     """``doc_id, n_words, log_score`` for every row of ``docs``: the sum of its words' log scores.
 
-    ``order`` is the number of words in the longest n-grams. Words are the runs between ASCII
+    ``order`` is the number of words in the longest n-grams; n-grams of two or more words count as
+    found from ``min_count`` occurrences in the corpus on (the default leaves none out). Words are the runs between ASCII
     white space, compared in lower case. A document's first word has no word before it and is
     scored by its own frequency. Null and empty texts have no
     words and a score of 0. Rows that repeat an id, or have none, are scored separately.
@@ -119,4 +120,4 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     lists = dealt.groupBy("block").applyInArrow(_list_ngrams(blocks, order), "part long, block long, ngrams binary, counts binary")
     sums = lists.groupBy("part").applyInArrow(_sum_counts, "part long, block long, totals binary")
-    return dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(_score(order), "doc_id long, n_words long, log_score double")
+    return dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(_score(order, max(min_count, 1)), "doc_id long, n_words long, log_score double")

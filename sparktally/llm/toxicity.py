@@ -19,21 +19,24 @@ from sparktally.llm.shingles import window_hashes
 
 TERM_BITS = 20
 # Labelled documents of each class that the model is fitted on, at most.
-SAMPLE = 8000
-# Terms kept: those whose share differs most between the classes, and by this many standard errors.
-MAX_TERMS, MIN_DEVIATION = 256, 3.0
-FACTORS, STEPS, RATE, DECAY = 4, 120, 0.1, 1e-5
+SAMPLE = 4000
+# Pairs with a term found in few labelled documents count less: one found in as many as this counts half.
+HALF_KNOWN = 20
+# Documents assumed in advance to hold a term in both classes, so that rare terms say little alone.
+PRIOR = 10
+# Interactions of a text with more distinct terms than this are scaled down to those of so many.
+TERMS = 32
+FACTORS, STEPS, RATE, DECAY = 4, 60, 0.1, 1e-5
 # ASCII punctuation separates terms.
 SEPARATORS = bytes(32 if chr(i) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else i for i in range(256))
 
 
 class Model(NamedTuple):
-    """Bias, term weights and term factors; ``term_of`` maps a hashed term to its row or -1."""
+    """Bias, and the weight and factors of every hashed term, already scaled by what the sample says of it."""
 
     bias: float
     weights: np.ndarray
     factors: np.ndarray
-    term_of: np.ndarray
 
 
 def hashed_terms(text: str | None) -> np.ndarray:
@@ -44,54 +47,59 @@ def hashed_terms(text: str | None) -> np.ndarray:
 
 def score(model: Model, text: str | None) -> float:
     """Probability that a text is toxic; a text without known terms gets the base rate."""
-    known = np.unique(model.term_of[hashed_terms(text)])
-    known = known[known >= 0]
-    v = model.factors[known]
-    z = model.bias + model.weights[known].sum() + 0.5 * ((v.sum(axis=0) ** 2) - (v**2).sum(axis=0)).sum()
+    terms = np.unique(hashed_terms(text))
+    v = model.factors[terms].astype(np.float64) * (TERMS / max(len(terms), TERMS)) ** 0.5
+    z = model.bias + model.weights[terms].sum(dtype=np.float64) + 0.5 * (v.sum(axis=0) ** 2 - (v**2).sum(axis=0)).sum()
     return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
 def fit(texts_terms: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, seed: int = 7) -> Model:
-    """Fits the machine by gradient descent on the weighted log loss.
+    """Fits the machine on all terms by gradient descent on the weighted log loss.
 
-    ``weight`` makes up for classes that were sampled at different rates. Without examples of
-    both classes every text gets the smoothed base rate.
+    A term's weight is scaled by how much the term leans to one class, so that chance says
+    little. Its interactions are not: two terms that are equally common in both classes can
+    still tell them apart together. ``weight`` makes up for classes that were sampled at
+    different rates. Without examples of both classes every text gets the smoothed base rate.
     """
     positive, total = float((weight * toxic).sum()), float(weight.sum())
     bias = float(np.log((positive + 1) / (total - positive + 1)))
-    term_of = np.full(1 << TERM_BITS, -1, dtype=np.int32)
-    counts = np.zeros((2, 1 << TERM_BITS))
+    weights, factors = np.zeros(1 << TERM_BITS, dtype=np.float32), np.zeros((1 << TERM_BITS, FACTORS), dtype=np.float32)
+    if len(np.unique(toxic)) < 2:
+        return Model(bias, weights, factors)
     distinct = [np.unique(t) for t in texts_terms]
-    for terms, y in zip(distinct, toxic, strict=True):
-        counts[int(y), terms] += 1
-    n = np.bincount(toxic.astype(int), minlength=2)
-    if not n.all():
-        return Model(bias, np.zeros(0), np.zeros((0, FACTORS)), term_of)
-    share = (counts.sum(axis=0) + 1) / (n.sum() + 2)
-    deviation = np.abs(counts[1] / n[1] - counts[0] / n[0]) / np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
-    best = np.argsort(-deviation, kind="stable")[:MAX_TERMS]
-    best = best[deviation[best] >= MIN_DEVIATION]
-    term_of[best] = np.arange(len(best))
-    x = np.zeros((len(distinct), len(best)), dtype=np.float32)
-    for row, terms in enumerate(distinct):
-        known = term_of[terms]
-        x[row, known[known >= 0]] = 1
+    # Column 0 is no term; it keeps texts without terms from being empty rows.
+    used, column = np.unique(np.concatenate([np.array([-1]), *[np.append(t, -1) for t in distinct]]), return_inverse=True)
+    column = column[1:]
+    sizes = np.array([len(t) + 1 for t in distinct])
+    starts, row = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(distinct)), sizes)
+    by_term = lambda v: np.bincount(column, weights=v, minlength=len(used))
+    by_text = lambda v: np.add.reduceat(v, starts)
+    n, found, in_toxic = np.bincount(toxic.astype(int)), by_term(None), by_term(toxic[row])
+    prior = PRIOR / n.min()
+    leaning = np.abs(np.log((in_toxic / n[1] + prior) / ((found - in_toxic) / n[0] + prior)))
+    known = found / (found + HALF_KNOWN)
+    leaning[0] = known[0] = 0
+    alone = leaning[column].astype(np.float32)
+    paired = (known[column] * np.sqrt(TERMS / np.maximum(sizes - 1, TERMS))[row]).astype(np.float32)
     rng = np.random.Generator(np.random.PCG64(seed))
-    values = [np.array([bias]), np.zeros(len(best)), rng.normal(0, 0.01, (len(best), FACTORS))]
-    first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    share_of = (weight / total).astype(np.float32)
+    values = [np.array([bias]), np.zeros(len(used)), rng.normal(0, 0.05, (FACTORS, len(used)))]
+    first, second = [np.zeros_like(v) for v in values], [0.0, np.zeros(len(used)), 0.0]
+    share = weight / total
     for step in range(1, STEPS + 1):
         b, w, v = values
-        xv = x @ v.astype(np.float32)
-        z = b + x @ w.astype(np.float32) + 0.5 * (xv**2 - x @ (v**2).astype(np.float32)).sum(axis=1)
-        error = share_of * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic)
-        of_terms = error @ x
-        slopes = [np.array([error.sum()]), of_terms + DECAY * w, x.T @ (error[:, None] * xv) - of_terms[:, None] * v + DECAY * v]
+        parts = [f.astype(np.float32)[column] * paired for f in v]
+        sums = [by_text(p) for p in parts]
+        z = b + by_text(w.astype(np.float32)[column] * alone) + 0.5 * sum(s**2 - by_text(p**2) for s, p in zip(sums, parts, strict=True))
+        error = (share * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic))[row]
+        slopes = [np.array([error.sum()]), by_term(error * alone) + DECAY * w,
+                  np.stack([by_term(error * paired * (s[row] - p)) for s, p in zip(sums, parts, strict=True)]) + DECAY * v]
         for i, g in enumerate(slopes):
+            # Factors share one step size: interactions of frequent terms are learned first.
             first[i] = 0.9 * first[i] + 0.1 * g
-            second[i] = 0.99 * second[i] + 0.01 * g**2
+            second[i] = 0.99 * second[i] + 0.01 * (g**2 if i == 1 else (g**2).max())
             values[i] = values[i] - RATE * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-8)
-    return Model(float(values[0][0]), values[1], values[2], term_of)
+    weights[used[1:]], factors[used[1:]] = (values[1] * leaning)[1:], (values[2] * known).T[1:]
+    return Model(float(values[0][0]), weights, factors)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:

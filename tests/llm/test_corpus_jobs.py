@@ -223,17 +223,29 @@ def test_toxicity_ranks_held_out_documents(spark):
     assert toxicity.score(toxicity.fit([], np.zeros(0), np.zeros(0)), "x") == 0.5
 
 
+def test_toxicity_learns_words_that_only_count_together(spark):
+    # Both words are equally common in both classes; a text is toxic when it has both or neither.
+    rng = random.Random(3)
+    pairs = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(2400)]
+    docs = documents(spark, [" ".join([prose(i, 30), "grolt" * a, "snarv" * b]) for i, (a, b) in enumerate(pairs)])
+    labels = spark.createDataFrame([(i, int(a == b)) for i, (a, b) in enumerate(pairs) if i % 3], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    scored = rows(docs.select("doc_id", toxicity.toxicity(docs, docs["text"], model).alias("score")))
+    assert np.mean([(scored[i].score >= 0.5) == (pairs[i][0] == pairs[i][1]) for i in range(0, 2400, 3)]) > 0.9
+
+
+@pytest.mark.parametrize("least", [1, 2])
 @pytest.mark.parametrize("order", [None, 1, 2, 3, 4])
-def test_language_model_scores_equal_a_direct_count(spark, order):
+def test_language_model_scores_equal_a_direct_count(spark, order, least):
     texts = ["a b a b c", "a b d", "e", None, "", "x a b a b c a b", "a b"]
-    found = rows(language_model.language_model_scores(documents(spark, texts), block_bytes=8, **({"order": order} if order else {})))
+    found = rows(language_model.language_model_scores(documents(spark, texts), block_bytes=8, min_count=least, **({"order": order} if order else {})))
     split = [(t or "").split() for t in texts]
     counts = Counter(tuple(s[i:i + n]) for s in split for n in range(1, 5) for i in range(len(s) - n + 1))
 
     def score(words, n):
         if n == 1:
             return counts[words[-1:]] / sum(map(len, split))
-        if len(words) >= n and counts[words[-n:]] >= 2:
+        if len(words) >= n and counts[words[-n:]] >= least:
             return counts[words[-n:]] / counts[words[-n:-1]]
         return 0.4 * score(words, n - 1)
 
