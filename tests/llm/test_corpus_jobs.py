@@ -77,6 +77,25 @@ def test_exact_duplicates_keep_the_largest_id(spark):
     assert exact_dedup.exact_duplicates(documents(spark, [], [])).count() == 0
 
 
+@pytest.mark.parametrize("bits", [4, 1 << 26])
+def test_copies_equal_a_plain_grouping(spark, monkeypatch, bits):
+    """Also when texts share bits of the bitmaps by chance, and with groups large and small."""
+    monkeypatch.setattr(exact_dedup, "BITS", bits)
+    monkeypatch.setattr(exact_dedup, "LARGE_SHARE", 10)
+    rng = random.Random(3)
+    texts = [*ODD, *["hot"] * 40, *[rng.choice(["a" * 200 + x for x in "bcdefghijk"]) for _ in range(30)], *[prose(i, 9) for i in range(40)]]
+    docs = documents(spark, texts)
+    groups = {}
+    for i, text in enumerate(texts):
+        groups.setdefault(text or "", []).append(i)
+    expected = {i: (max(g), len(g), i == max(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g}
+    found = exact_dedup.exact_duplicates(docs, with_digest=True).collect()
+    assert len(found) == len(texts) and {r[0]: tuple(r[1:]) for r in found} == expected
+    left = exact_dedup.drop_exact_duplicates(docs.unionByName(docs.where("doc_id % 3 = 0")))
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == sorted((max(g), texts[max(g)]) for g in groups.values())
+
+
 def test_rows_without_an_id_stand_alone(spark):
     docs = documents(spark, ["same", "same", "same"], [None, 1, 2])
     assert {(r.doc_id, r.kept) for r in exact_dedup.exact_duplicates(docs).collect()} == {(None, True), (1, False), (2, True)}
