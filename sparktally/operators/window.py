@@ -66,3 +66,29 @@ def previous_values(df: DataFrame, order: Sequence[str], cols: dict[str, str], p
     joined = lagged.join(F.broadcast(prev), "_range")
     return joined.select(*df.columns, *[F.when(F.col("_rn") == 1, F.col(f"_p_{out}")).otherwise(F.col(f"_l_{out}"))
                                         .alias(out) for out in cols])
+
+
+def running_sums_by_key(df: DataFrame, key: str, order: Sequence[str], sums: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """Adds per ``key`` the running sum ``out`` and the whole sum ``out_total`` of every ``sums[out]``.
+
+    Rows are range-partitioned on key and order, so a key with very many rows spreads over
+    tasks. Keys that lie in several ranges take what their other ranges hold from a small
+    table: at most two such keys meet in a range. ``order`` must be unique per key.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    parts = ranged.groupBy("_range", key).agg(*[F.sum(src).alias(f"_s_{out}") for out, src in sums.items()])
+    across = Window.partitionBy(key)
+    before = across.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    split = parts.select(F.col("_range").alias("_r"), F.col(key).alias("_k"), F.count(F.lit(1)).over(across).alias("_n"),
+                         *[F.sum(f"_s_{out}").over(before).alias(f"_o_{out}") for out in sums],
+                         *[F.sum(f"_s_{out}").over(across).alias(f"_t_{out}") for out in sums]).where("_n > 1")
+    here = Window.partitionBy("_range", key)
+    within = here.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.select("*", *[F.sum(src).over(within).alias(f"_w_{out}") for out, src in sums.items()],
+                           *[F.sum(src).over(here).alias(f"_a_{out}") for out, src in sums.items()])
+    joined = summed.join(F.broadcast(split), (F.col("_range") == F.col("_r")) & F.col(key).eqNullSafe(F.col("_k")), "left")
+    return joined.select(*df.columns, *[(F.col(f"_w_{out}") + F.coalesce(f"_o_{out}", F.lit(0))).alias(out) for out in sums],
+                         *[F.coalesce(f"_t_{out}", f"_a_{out}").alias(f"{out}_total") for out in sums])

@@ -16,6 +16,8 @@ from sparktally.functions.url import resolve, scheme, without_fragment
 from sparktally.operators import extract as X
 from sparktally.operators import triples as T
 from sparktally.operators.elements import extract_records, field, page_elements, select
+from sparktally.operators.history import version_history
+from sparktally.operators.icalendar import event_component, write_calendars
 from sparktally.operators.window import previous_values
 from sparktally.session import checkpoint_root, read_table, store_dir, work_dir
 from sparktally.sources import tables
@@ -187,6 +189,32 @@ def upsert_calendar_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(CURRENT_EVENT_SCHEMA).parquet(path)
 
 
+def calendar_event_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every listed event's details with the time it held; written as a table.
+
+    A fetch that lists a link several times counts once, with its last item.
+    """
+    details = ["title", "description", "event_type", "starts_at"]
+    last = F.max_by(F.struct(*details), "item_no").alias("_e")
+    listed = linked_events(_pages(spark, base_dir)).groupBy("link", "fetched_at", "page_id").agg(last)
+    seen = listed.select("link", "fetched_at", "page_id", *[f"_e.{c}" for c in details])
+    path = work_dir(spark, "calendar_event_history")
+    history = version_history(seen, "link", details, "fetched_at", ["fetched_at", "page_id"])
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def calendar_ics_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current events with a start time as iCalendar components; writes them as calendar files too."""
+    folder = work_dir(spark, "calendar_ics_export")
+    events = latest_events(linked_events(_pages(spark, base_dir))).where(F.col("starts_at").isNotNull())
+    component = event_component("link", "fetched_at", "starts_at", "title", "description", "event_type")
+    events.select("link", component.alias("vevent")).write.parquet(f"{folder}/events")
+    written = spark.read.schema("link string, vevent string").parquet(f"{folder}/events")
+    write_calendars(written, f"{folder}/calendars")
+    return written
+
+
 def calendar_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events per start month and type, each link counted once in its latest fetched version.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import clustering as km
 from sparktally.operators.model_choice import lowest_variations
+from sparktally.operators.silhouette import silhouettes
 from sparktally.session import read_table
 
 ITERATIONS = 20
@@ -71,6 +72,14 @@ def kmeans_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     return km.assign(valid, _centroid_frame(spark, result.used)).select("point_id", "point_set", "cluster")
 
 
+def kmeans_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and mean silhouette of every cluster that has points in the last of 20 iterations."""
+    valid, result = _run(spark, base_dir)
+    # After the last move each cluster's centroid is the mean of its points.
+    means = _centroid_frame(spark, [(s, c, x) for s, c, x in result.final if result.last_sizes[s, c][0]])
+    return silhouettes(km.assign(valid, _centroid_frame(spark, result.used)), means)
+
+
 def kmeans_variation_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total variation and its change per point set and iteration."""
     _, result = _run(spark, base_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparktally.functions.scalar import bin_index, decimal_digit
 from sparktally.operators.histogram import bin_moments, dense_histogram, summary_histogram
 from sparktally.operators.median import approx_median, approx_quantiles, exact_median
-from sparktally.operators.stats import digit_histogram, duplicate_keys, group_summary, keep_latest, summary_stats
+from sparktally.operators.stats import digit_histogram, duplicate_keys, group_summary, keep_latest, summary_stats, uniform_distance
 from sparktally.session import read_table, work_dir
 
 STAT_COLUMNS = ["n", "mean", "stddev", "min_value", "max_value"]
@@ -40,6 +40,11 @@ def readings_group_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_median(r, "value", ["group_id"])
 
 
+def readings_uniformity_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance of each group's values from the uniform distribution, to find skewed, rounded or clipped measurements."""
+    return uniform_distance(_readings(spark, base_dir).select("group_id", "value"), "value", "group_id")
+
+
 def approx_group_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median per group within a rank error of 1% of the group's count, from mergeable sketches."""
     r = _readings(spark, base_dir).where(F.col("group_id").isNotNull()).select("group_id", "value")
@@ -272,3 +277,11 @@ LATEST_READING_PER_KEY_SQL = """
 SELECT record_key, reading_id, group_id, value, source_file, line_no, recorded_at, loaded_at FROM readings
 QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY recorded_at DESC NULLS LAST, loaded_at DESC NULLS LAST, reading_id DESC) = 1
 """
+
+READINGS_UNIFORMITY_BY_GROUP_SQL = """
+WITH v AS (SELECT group_id, value, least(greatest(value, 0), 1) AS f, count(*) OVER (PARTITION BY group_id) AS n,
+                  count(*) OVER (PARTITION BY group_id ORDER BY value) AS upto, count(*) OVER (PARTITION BY group_id, value) AS here
+           FROM readings WHERE group_id IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)),
+d AS (SELECT group_id, any_value(n) AS n, max(greatest(abs(upto / n - f), abs((upto - here) / n - f))) AS distance FROM v GROUP BY 1)
+SELECT group_id, n, distance, distance * sqrt(n) AS score FROM d
+"""
