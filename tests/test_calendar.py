@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,3 +189,37 @@ def test_event_counts_follow_latest_versions(spark):
         ((e.starts_at.date().replace(day=1) if e.starts_at else None), e.event_type) for e in latest)
     got = {(r.month, r.event_type): r.events for r in C.calendar_event_counts(spark, base).collect()}
     assert got == dict(want)
+
+
+def _document(literals):
+    body = "".join(f'<rdf:Description rdf:about="s"><p:o xmlns:p="http://p/">{x}</p:o></rdf:Description>' for x in literals)
+    return f'<?xml version="1.0" encoding="utf-8"?>\n<rdf:RDF xmlns:rdf="{T.RDF_NS}">{body}</rdf:RDF>'
+
+
+def test_literals_longer_than_a_piece_stay_whole(spark, tmp_path):
+    literals = ["a", "\U0001f600" * (T.CHARS_PER_PIECE + 1), "", "b" * (3 * T.CHARS_PER_PIECE)]
+    (tmp_path / "rdf.txt").write_text(_document(literals), encoding="utf-8")
+    assert [r.object for r in T.read_rdf_xml(spark, str(tmp_path)).collect()] == literals
+    (tmp_path / "rdf.txt").write_text(_document([]), encoding="utf-8")
+    assert T.read_rdf_xml(spark, str(tmp_path)).count() == 0
+
+
+def test_large_documents_are_read_in_little_memory():
+    text = _document(range(20_000))
+    task = []
+
+    class Session:
+        """Hands the function that would run in a task back to the test."""
+
+        read = property(lambda self: self)
+        text = select = lambda self, *args, **options: self
+        mapInArrow = lambda self, function, schema: task.append(function)
+
+    T.read_rdf_xml(Session(), "")
+    batch = pa.RecordBatch.from_pydict({"value": [text]})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in task[0](iter([batch]))) == 20_000
+        assert tracemalloc.get_traced_memory()[1] < 3 * len(text)
+    finally:
+        tracemalloc.stop()
