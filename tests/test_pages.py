@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from oracle import assert_same, duck_rows
 from sparktally.functions import html as H
 from sparktally.functions.url import resolve
 from sparktally.operators import triples as T
-from sparktally.operators.elements import extract_records, page_elements, parse_selector
+from sparktally.operators.elements import extract_records, outlined, page_elements, parse_selector
 from sparktally.operators.extract import calendar_events, extract_anchors
 from sparktally.plans import calendar as C
 
@@ -207,3 +208,11 @@ def test_predicates_that_end_in_a_line_feed_survive(spark, tmp_path):
     rows = [("s", T.FOAF_TITLE + end, "x", None) for end in ("", "\n", "\n\n")]
     T.write_rdf_xml(spark.createDataFrame(rows, T.TRIPLE_SCHEMA), f"{tmp_path}/rdf")
     assert sorted(map(tuple, T.read_exported(spark, f"{tmp_path}/rdf").collect())) == rows
+
+
+def test_few_characters_are_parsed_at_once():
+    pages = ["<p>a</p>" * 40_000, None, "<b>b</b>" * 40_000, "<i>c</i>", ""]
+    whole = pa.RecordBatch.from_pydict({"page_id": range(5), "html": pa.array(pages, pa.string())})
+    batches = list(outlined(iter([whole])))
+    assert [b.column("page_id").to_pylist() for b in batches] == [[0, 1, 2], [3, 4]]
+    assert [len(e) for b in batches for e in b.column("elements")] == [40_000, 0, 40_000, 1, 0]
