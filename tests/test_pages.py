@@ -216,3 +216,11 @@ def test_few_characters_are_parsed_at_once():
     batches = list(outlined(iter([whole])))
     assert [b.column("page_id").to_pylist() for b in batches] == [[0, 1, 2], [3, 4]]
     assert [len(e) for b in batches for e in b.column("elements")] == [40_000, 0, 40_000, 1, 0]
+
+
+def test_end_tags_close_only_within_their_scope():
+    page = "<ul><li class='a\tb  a'>1<ol></li><li>2</ol>3</li></ul><table><tr><td><p>4</tr></table></p>5"
+    elements, texts = H.outline(page)
+    assert [e["tag"] for e in elements] == ["ul", "li", "ol", "li", "table", "tr", "td", "p", "p"]
+    assert elements[1]["classes"] == ["a", "b"]
+    assert texts == ["1", "2", "3", "4", "5"]
