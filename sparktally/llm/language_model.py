@@ -17,6 +17,9 @@ wants none to vouch for itself can ask for more than one occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +28,10 @@ from pyspark.sql import functions as F
 from sparktally.llm.shingles import window_hashes
 
 BACKOFF = 0.4
-# Text of one block; its n-grams and their sorted order take about twenty times as much memory.
+# Text of one block; its n-grams and their counts take about ten times as much memory.
 BLOCK_BYTES = 16 << 20
+# Sorted with their places, n-grams take five times their memory, so this is done for one slice of them at a time.
+SLICES = 16
 # Stands for every word of the corpus in the count table; sorts before all hashes.
 ALL_WORDS = np.zeros(1, dtype=np.uint64)
 
@@ -48,10 +53,25 @@ def _pack(values: np.ndarray) -> bytes:
     return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpack(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
-    """The numbers of every row."""
-    read = [pa.input_stream(pa.py_buffer(row), compression="zstd").read() for row in column.to_pylist()]
-    return [np.ascontiguousarray(np.frombuffer(r, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel() for r in read]
+def _unpack(column: pa.ChunkedArray, dtype: type) -> Iterator[np.ndarray]:
+    """The numbers of one row after another."""
+    for row in column:
+        read = np.frombuffer(pa.input_stream(row.as_buffer(), compression="zstd").read(), np.uint8)
+        yield np.ascontiguousarray(read.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
+def _slices(ngrams: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of the lowest n-grams, then of the next higher ones and so on; equal ones come together."""
+    if len(ngrams):
+        low, high = int(ngrams.min()), int(ngrams.max())
+        for below, top in pairwise([low - 1, *(low + (high - low) * i // SLICES for i in range(1, SLICES + 1))]):
+            yield np.flatnonzero((ngrams > below) & (ngrams <= top))
+
+
+def _tally(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of a sorted array, and how often each occurs."""
+    lasts = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], len(ordered) > 0))
+    return ordered[lasts], np.diff(lasts, prepend=-1)
 
 
 def _list_ngrams(ranges: int, order: int):
@@ -60,38 +80,58 @@ def _list_ngrams(ranges: int, order: int):
 
     def count(group: pa.Table) -> pa.Table:
         ngrams, sizes = _ngrams(group["text"], order)
-        distinct, counts = np.unique(ngrams, return_counts=True)
-        distinct, counts = np.concatenate([ALL_WORDS, distinct]), np.concatenate([[sizes.sum()], counts]).astype(np.uint32)
-        cuts = [0, *np.searchsorted(distinct, starts).tolist(), len(distinct)]
-        filled = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        ngrams.sort()
+        filled = []
+        for part, ordered in enumerate(np.split(ngrams, np.searchsorted(ngrams, starts))):
+            distinct, counts = _tally(ordered)
+            if part == 0:
+                distinct, counts = np.concatenate([ALL_WORDS, distinct]), np.concatenate([[sizes.sum()], counts])
+            if len(distinct):
+                filled.append((part, _pack(np.diff(distinct, prepend=ALL_WORDS)), _pack(counts.astype(np.uint32))))
         return pa.table({
-            "part": pa.array([i for i, _, _ in filled], pa.int64()),
+            "part": pa.array([part for part, _, _ in filled], pa.int64()),
             "block": pa.array([group["block"][0].as_py()] * len(filled), pa.int64()),
-            "ngrams": pa.array([_pack(np.diff(distinct[a:b], prepend=ALL_WORDS)) for _, a, b in filled], pa.binary()),
-            "counts": pa.array([_pack(counts[a:b]) for _, a, b in filled], pa.binary())})
+            "ngrams": pa.array([n for _, n, _ in filled], pa.binary()),
+            "counts": pa.array([c for _, _, c in filled], pa.binary())})
 
     return count
 
 
 def _sum_counts(group: pa.Table) -> pa.Table:
     """Replaces every block's own counts by those of the whole corpus (32-bit floats, exact up to 16 million)."""
-    ngrams = [np.cumsum(gaps, dtype=np.uint64) for gaps in _unpack(group["ngrams"], np.uint64)]
-    _, place = np.unique(np.concatenate(ngrams), return_inverse=True)
-    totals = np.bincount(place, weights=np.concatenate(_unpack(group["counts"], np.uint32))).astype(np.float32)[place]
-    of_block = np.split(totals, np.cumsum([len(n) for n in ngrams])[:-1])
+    ngrams = np.concatenate([np.cumsum(gaps, dtype=np.uint64) for gaps in _unpack(group["ngrams"], np.uint64)])
+    of_block = list(_unpack(group["counts"], np.uint32))
+    ends, counts = np.cumsum([len(c) for c in of_block]), np.concatenate(of_block)
+    totals = np.empty(len(ngrams), dtype=np.float32)
+    for at in _slices(ngrams):
+        _, place = np.unique(ngrams[at], return_inverse=True)
+        totals[at] = np.bincount(place, weights=counts[at])[place]
+    of_block = np.split(totals, ends[:-1])
     return pa.table({"part": group["part"], "block": group["block"], "totals": pa.array([_pack(t) for t in of_block], pa.binary())})
 
 
+def _look_up(ngrams: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Every n-gram's own total; ``totals`` has one for each distinct n-gram, in ascending order."""
+    found, done = np.empty(len(ngrams), dtype=totals.dtype), 0
+    for at in _slices(ngrams):
+        distinct, place = np.unique(ngrams[at], return_inverse=True)
+        found[at] = totals[done:][place]
+        done += len(distinct)
+    return found
+
+
 def _score(order: int, min_count: int):
     """Scores the documents of a block with the corpus counts of its n-grams."""
 
     def score(docs: pa.Table, sums: pa.Table) -> pa.Table:
         ngrams, sizes = _ngrams(docs["text"], order)
-        totals = np.concatenate(_unpack(sums.sort_by("part")["totals"], np.float32)).astype(np.float64)
-        counts = totals[1:][np.unique(ngrams, return_inverse=True)[1]]
+        totals = np.concatenate(list(_unpack(sums.sort_by("part")["totals"], np.float32)))
+        words, counts = float(totals[0]), _look_up(ngrams, totals[1:])
+        del ngrams, totals
         before = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         shorter, counts = np.split(counts, [len(before)])
-        scores = np.log(shorter) - np.log(max(totals[0], 1.0)) + (order - 1) * np.log(BACKOFF)
+        shorter = shorter.astype(np.float64)
+        scores = np.log(shorter) - np.log(max(words, 1.0)) + (order - 1) * np.log(BACKOFF)
         for n in range(2, order + 1):
             # Counts of the n-grams that end at each word.
             ends, longer = np.flatnonzero(before >= n - 1), np.zeros(len(before))

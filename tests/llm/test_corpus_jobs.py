@@ -8,10 +8,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -273,6 +275,24 @@ def test_language_model_scores_equal_a_direct_count(spark, order, least):
         assert found[i].log_score == pytest.approx(expected) and found[i].n_words == len(s)
 
 
+def test_language_model_needs_little_more_memory_than_its_ngrams():
+    rng, words = random.Random(5), 200_000
+    texts = [" ".join(str(int(rng.paretovariate(0.5)) % 50_000) for _ in range(words // 100)) for _ in range(100)]
+    docs = pa.table({"doc_id": range(100), "text": texts, "block": [0] * 100})
+
+    def most(job, *tables):
+        tracemalloc.start()
+        try:
+            return job(*tables), tracemalloc.get_traced_memory()[1] / (3 * 8 * words)
+        finally:
+            tracemalloc.stop()
+
+    lists, listing = most(language_model._list_ngrams(8, 3), docs)
+    sums, summing = most(language_model._sum_counts, lists)
+    _, scoring = most(language_model._score(3, 1), docs, sums)
+    assert listing < 2.5 and summing < 2.5 and scoring < 3.5
+
+
 @pytest.mark.parametrize("job", [jobs.document_quality, jobs.document_copies, jobs.document_personal_data, jobs.document_token_counts, jobs.document_toxicity])
 def test_jobs_return_one_row_per_document(spark, sf0001, job):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
