readings_uniformity_by_group: move the values of ordinary groups once

Symptom: the query wrote 100 MB of shuffle files and read 134 MB for 0.06 GB of readings.
Evidence: all values were exchanged three times: to count equal values, to put them in ranges, and to sum up each range; values hardly repeat within a group, so counting them first saved nothing.
Fix: groups no larger than an average shuffle partition go to one task each and are sorted there; larger groups, and tables whose values mostly repeat, are still counted first and spread by range. Two more scans of two columns find out which is which.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 296 s, shuffle 0.91 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 1.00 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 202 -> 134 MB; at 6 GB of input CPU 1305 -> 762 s, shuffle 5.39 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 6.01 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 571 -> 302 MB; with hot keys, at 1 GB of input CPU 373 -> 330 s, shuffle 0.83 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.99 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparktally.functions.scalar import decimal_digit, is_counted
 from sparktally.operators.histogram import sorted_pairs
 from sparktally.operators.median import exact_median
-from sparktally.operators.window import running_sums_by_key
+from sparktally.operators.window import running_sums_by_key, split_for_sorting
 
 
 def moment_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -122,11 +122,16 @@ def uniform_distance(df: DataFrame, value: str, key: str) -> DataFrame:
     """``key, n, distance, score``: Kolmogorov-Smirnov distance of each key's values from the uniform distribution on [0, 1].
 
     NULL and NaN values and rows without a key are left out. ``score`` is the distance times the
-    square root of n, which makes keys of different size comparable. Equal values are counted
-    before they are sorted, and a key with very many values spreads over tasks.
+    square root of n, which makes keys of different size comparable. A key that fits in one
+    partition is sorted there; where values mostly repeat, and of larger keys, equal values are
+    counted first and the counts spread over tasks.
     """
-    counts = df.where(F.col(key).isNotNull() & F.col(value).isNotNull() & ~F.isnan(value)).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    steps = running_sums_by_key(counts, key, [value], {"_upto": "_c"})
+    rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull() & ~F.isnan(value)).select(key, value)
+    few, many = split_for_sorting(rows, [key])
+    counts = many.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Equal values of an uncounted key climb their step row by row; no gap on the way is wider than at its ends.
+    steps = running_sums_by_key(few.withColumn("_c", F.lit(1)), key, [value], {"_upto": "_c"}, spread=False).unionByName(
+        running_sums_by_key(counts, key, [value], {"_upto": "_c"}))
     expected = F.least(F.greatest(F.col(value), F.lit(0.0)), F.lit(1.0))
     gap = F.greatest(F.abs(F.col("_upto") / F.col("_upto_total") - expected), F.abs((F.col("_upto") - F.col("_c")) / F.col("_upto_total") - expected))
     return steps.groupBy(key).agg(F.first("_upto_total").alias("n"), F.max(gap).alias("distance")).withColumn("score", F.col("distance") * F.sqrt("n"))

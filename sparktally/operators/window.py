@@ -68,13 +68,40 @@ def previous_values(df: DataFrame, order: Sequence[str], cols: dict[str, str], p
                                         .alias(out) for out in cols])
 
 
-def running_sums_by_key(df: DataFrame, key: str, order: Sequence[str], sums: dict[str, str], partitions: int | None = None) -> DataFrame:
+def split_for_sorting(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Splits rows of keys and a value into those to sort as they are, key by key, and those to count first.
+
+    Counting equal rows costs an exchange of its own. It pays for keys with more rows than an
+    average shuffle partition, which one task should not sort, and for all keys where most rows
+    are repeats, since only the counts move on. There are fewer such large keys than partitions,
+    so their table stays small at any size of ``df``. Rows with a NULL key must be left out before.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    found = df.agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(F.struct(*df.columns)).alias("distinct")).first()
+    if found["rows"] > 3 * found["distinct"]:
+        return df.where(F.lit(False)), df
+    most = found["rows"] // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(*keys).checkpoint()
+    return df.join(F.broadcast(large), list(keys), "left_anti"), df.join(F.broadcast(large), list(keys), "left_semi")
+
+
+def running_sums_by_key(df: DataFrame, key: str, order: Sequence[str], sums: dict[str, str], partitions: int | None = None,
+                        spread: bool = True) -> DataFrame:
     """Adds per ``key`` the running sum ``out`` and the whole sum ``out_total`` of every ``sums[out]``.
 
     Rows are range-partitioned on key and order, so a key with very many rows spreads over
     tasks. Keys that lie in several ranges take what their other ranges hold from a small
     table: at most two such keys meet in a range. ``order`` must be unique per key.
+
+    Where every key fits in one partition (see ``split_for_sorting``), ``spread=False`` moves the
+    rows once instead of twice; rows that are equal in ``order`` are then summed in any order.
     """
+    if not spread:
+        whole = Window.partitionBy(key)
+        upto = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select("*", *[F.sum(src).over(upto).alias(out) for out, src in sums.items()],
+                         *[F.sum(src).over(whole).alias(f"{out}_total") for out, src in sums.items()])
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ import datetime
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from sparktally.operators.icalendar import event_component, folded_line, write_c
 from sparktally.operators.silhouette import silhouettes
 from sparktally.operators.stats import uniform_distance
 from sparktally.operators.triples import TRIPLE_SCHEMA, write_rdf_xml
-from sparktally.operators.window import running_sums_by_key
+from sparktally.operators.window import running_sums_by_key, split_for_sorting
 from sparktally.plans import clustering, graph, readings
 
 
@@ -32,6 +33,15 @@ def test_running_sums_of_a_key_that_fills_several_ranges(spark):
         assert (s, total) == (sum(x for j, x in own if j <= i), sum(x for _, x in own))
 
 
+def test_large_keys_and_repeated_rows_are_counted_before_they_are_sorted(spark):
+    rows = [(k, i) for k in ["hot"] * 20 + list("abcdefgh") for i in range(20)]
+    rows = [(k, n if k == "hot" else i) for n, (k, i) in enumerate(rows)]
+    split = lambda rows: [Counter(r.k for r in part.collect()) for part in split_for_sorting(spark.createDataFrame(rows, "k string, i long"), ["k"])]
+    assert split(rows) == [dict.fromkeys("abcdefgh", 20), {"hot": 400}]
+    assert split(rows * 5) == [{}, Counter(k for k, _ in rows * 5)]
+    assert split([]) == [{}, {}]
+
+
 def test_history_equals_a_walk_over_the_fetches(spark):
     rng = random.Random(5)
     day = lambda i: datetime.datetime(2026, 1, 1) + datetime.timedelta(days=i // 2)
@@ -119,6 +129,8 @@ def test_uniform_distance_equals_the_largest_gap(spark):
     rng = random.Random(4)
     rows = [(1, rng.choice([round(rng.random(), 1), rng.random()])) for _ in range(300)]
     rows += [(2, 0.5), (3, -1.0), (3, 2.0), (4, None), (5, math.nan), (None, 0.1), (6, 0.0), (6, -0.0), (7, math.inf)]
+    # Groups of ordinary size, clipped at both ends.
+    rows += [(g, rng.choice([0.0, 1.0, rng.random(), rng.random()])) for g in range(10, 40) for _ in range(12)]
     values = {}
     for g, v in rows:
         if g is not None and v is not None and not math.isnan(v):

@@ -32,6 +32,12 @@ def test_summary_histogram_scans_once(no_aqe):
     assert "ReadSchema: struct<value:double>" in plan
 
 
+def test_ordinary_groups_are_sorted_where_their_first_exchange_puts_them(no_aqe):
+    plan = _plan(R.readings_uniformity_by_group(no_aqe, data_dir("sf0.01")))
+    ordinary = plan[plan.index("Union"):plan.index("Scan ExistingRDD")]
+    assert "FileScan parquet" in ordinary and ordinary.count("Exchange hashpartitioning") == 1
+
+
 def test_group_filter_reaches_the_scan(no_aqe):
     plan = _plan(R.readings_group_summary(no_aqe, data_dir("sf0.01")))
     assert "EqualTo(group_id,1)" in plan
