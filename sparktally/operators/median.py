readings_group_medians: move the values of ordinary groups once

Symptom: the query wrote 100 MB of shuffle files and read 135 MB for 0.06 GB of readings.
Evidence: all values were exchanged three times: to count equal values, to put them in ranges, and to find the middle of each range's running counts, though nearly all groups fit in one task.
Fix: with many_groups, exact_median numbers the values of groups no larger than an average shuffle partition in one task each; larger groups, and tables whose values mostly repeat, are still counted first and spread by range. Other medians keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 345 -> 280 s, shuffle 0.93 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 1.00 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 236 -> 168 MB; at 6 GB of input CPU 1120 -> 862 s, shuffle 5.45 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 6.01 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 572 -> 302 MB; with hot keys, at 1 GB of input CPU 315 -> 272 s, shuffle 0.84 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.99 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 236 -> 202 MB.

@@ -2,12 +2,15 @@
 
 Spark's own ``median``/``percentile`` keep every distinct value of a group in one aggregation
 buffer, so a group holding a third of a 100 TB table would land in a single task. Here the
-exact median takes the same fixed steps for every size:
+exact median takes fixed steps that suit every size:
 
 1. Count the rows of each distinct (group, value); repeated values collapse before the shuffle.
 2. Range-partition these counts by group and value, so a large group spans many tasks.
 3. Sum the counts of each group in each range and turn the sums into offsets.
 4. Pick the values whose running count covers the ranks (n + 1) div 2 and n div 2 + 1.
+
+With many groups, most of them fit in one partition. Their values can move once, to be numbered
+in order by the task of their group, and only the large groups take steps 1 to 3.
 """
 
 from __future__ import annotations
@@ -18,22 +21,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.scalar import is_counted
+from sparktally.operators.window import split_for_sorting
 from sparktally.session import checkpoint_root
 
 
-def exact_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), many_groups: bool = False) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values.
 
     NULL and NaN values are left out; infinite values count. Returns ``*by, n, median``;
     without groups it returns one row, with n = 0 and a NULL median for empty input. Grouped,
     groups with no counted value and the NULL group give no row.
+
+    ``many_groups`` changes the plan, not the result: two more scans find the large groups, and the
+    values of all others are exchanged once instead of three times.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = list(by) if by else ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
-    counts = (base.where(is_counted(F.col(value))).dropna(subset=keys)
-              .groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    rows = base.where(is_counted(F.col(value))).dropna(subset=keys).select(*keys, F.col(value).cast("double").alias("_v"))
+    few, many = split_for_sorting(rows, keys) if many_groups else (None, rows)
+    counts = many.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     # Checkpointed so that the range each row falls in is the same for both uses.
     ranged = (counts.repartitionByRange(*keys, "_v").withColumn("_range", F.spark_partition_id()).checkpoint())
 
@@ -43,7 +51,11 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
         *keys, "_range", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"), F.sum("_t").over(group).alias("n"))
     within = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     placed = ranged.withColumn("_upto", F.sum("_c").over(within)).join(offsets, [*keys, "_range"]).withColumn(
-        "_upto", F.col("_upto") + F.col("_before"))
+        "_upto", F.col("_upto") + F.col("_before")).select(*keys, "_v", "_c", "_upto", "n")
+    if few is not None:
+        # Adding 0.0 makes -0.0 a plain zero, as grouping by value does for the others.
+        placed = placed.unionByName(few.withColumn("_v", F.col("_v") + 0.0).select(
+            *keys, "_v", F.lit(1).alias("_c"), F.row_number().over(group.orderBy("_v")).alias("_upto"), F.count(F.lit(1)).over(group).alias("n")))
 
     def at(rank):
         return F.max(F.when((F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto")), F.col("_v")))

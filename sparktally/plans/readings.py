@@ -37,7 +37,7 @@ def readings_summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def readings_group_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median per group, without gathering the largest group into one task."""
     r = _readings(spark, base_dir).where(F.col("group_id").isNotNull()).select("group_id", "value")
-    return exact_median(r, "value", ["group_id"])
+    return exact_median(r, "value", ["group_id"], many_groups=True)
 
 
 def readings_uniformity_by_group(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,10 +32,13 @@ def test_summary_histogram_scans_once(no_aqe):
     assert "ReadSchema: struct<value:double>" in plan
 
 
-def test_ordinary_groups_are_sorted_where_their_first_exchange_puts_them(no_aqe):
-    plan = _plan(R.readings_uniformity_by_group(no_aqe, data_dir("sf0.01")))
-    ordinary = plan[plan.index("Union"):plan.index("Scan ExistingRDD")]
-    assert "FileScan parquet" in ordinary and ordinary.count("Exchange hashpartitioning") == 1
+@pytest.mark.parametrize("job", [R.readings_uniformity_by_group, R.readings_group_medians])
+def test_ordinary_groups_are_sorted_where_their_first_exchange_puts_them(no_aqe, job):
+    lines = _plan(job(no_aqe, data_dir("sf0.01"))).split("\n")
+    scan = next((i for i, line in enumerate(lines) if "FileScan parquet" in line), None)
+    assert scan is not None, "all values went through an intermediate table"
+    window = max(i for i, line in enumerate(lines[:scan]) if " Window " in line)
+    assert sum("Exchange hashpartitioning" in line for line in lines[window:scan]) == 1
 
 
 def test_group_filter_reaches_the_scan(no_aqe):

@@ -92,7 +92,8 @@ def test_four_values(spark):
     assert row.mean == 2.5 and row.median == 2.5 and math.isclose(row.stddev, 1.118034, rel_tol=1e-6)
 
 
-def test_exact_median_selection_matches_numpy(spark):
+@pytest.mark.parametrize("many_groups", [False, True])
+def test_exact_median_selection_matches_numpy(spark, many_groups):
     rng = random.Random(7)
     rows = []
     # A hot group with a third of the rows, ties and a few extreme values, plus small groups.
@@ -102,7 +103,7 @@ def test_exact_median_selection_matches_numpy(spark):
         rows.append((g, v))
     rows += [(1, 1.7e308), (1, -1.7e308), (99, None), (99, float("nan")), (98, 3.0)]
     df = spark.createDataFrame(rows, "g long, v double")
-    got = {r.g: (r.n, r.median) for r in exact_median(df, "v", ["g"]).collect()}
+    got = {r.g: (r.n, r.median) for r in exact_median(df, "v", ["g"], many_groups=many_groups).collect()}
     groups = {}
     for g, v in rows:
         if v is not None and not math.isnan(v):
@@ -119,11 +120,22 @@ def test_exact_median_selection_matches_numpy(spark):
     assert glob.n == len(allv) and glob.median == float(np.median(allv))
 
 
-def test_exact_median_of_infinite_tied_and_widely_spread_values(spark):
+@pytest.mark.parametrize("many_groups", [False, True])
+def test_exact_median_of_infinite_tied_and_widely_spread_values(spark, many_groups):
     inf = float("inf")
     groups = {1: [-inf, -inf, 1.0, inf, inf], 2: [2.0] * 500 + [3.0] * 499, 3: [10.0**k for k in range(-30, 31)], 4: [1.0, inf]}
     df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g int, v double")
-    assert {r.g: r.median for r in exact_median(df, "v", ["g"]).collect()} == {1: 1.0, 2: 2.0, 3: 1.0, 4: inf}
+    assert {r.g: r.median for r in exact_median(df, "v", ["g"], many_groups=many_groups).collect()} == {1: 1.0, 2: 2.0, 3: 1.0, 4: inf}
+
+
+@pytest.mark.parametrize("many_groups", [False, True])
+def test_exact_median_of_odd_rows(spark, many_groups):
+    # Distinct values of a large group keep the small ones from being counted first.
+    rows = [(1, float(i)) for i in range(99)] + [(2, -0.0), (3, -0.0), (3, 0.0), (4, None), (4, 5.0), (4, 5.0), (5, math.nan), (None, 1.0)]
+    medians = lambda rows: {r.g: (r.n, str(r.median)) for r in exact_median(
+        spark.createDataFrame(rows, "g int, v double"), "v", ["g"], many_groups=many_groups).collect()}
+    assert medians(rows) == {1: (99, "49.0"), 2: (1, "0.0"), 3: (2, "0.0"), 4: (2, "5.0")}
+    assert medians([]) == {}
 
 
 def test_approximate_medians_and_deciles_stay_within_their_rank_error(spark, sf001):
